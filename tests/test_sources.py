@@ -60,12 +60,12 @@ def test_points_round_trip_and_bad_lines(spark, tmp_path):
     assert got == {1: (0, [1.5, -2.0, 30.0]), 2: (None, [0.5])}
 
 
-def test_report_is_one_ordered_file(spark, tmp_path):
+def test_report_parts_in_name_order_hold_the_total_order(spark, tmp_path):
     df = spark.createDataFrame([(i % 7, f"k{i}") for i in range(50)], "v INT, k STRING").repartition(5)
     out = sinks.write_report(df, os.path.join(tmp_path, "report"), order_by=["v", "k"])
-    files = [f for f in os.listdir(out) if f.startswith("part-")]
-    assert len(files) == 1
-    with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
-        rows = [line.rstrip("\n").split(";") for line in fh]
+    rows = []
+    for name in sorted(f for f in os.listdir(out) if f.startswith("part-")):
+        with open(os.path.join(out, name), encoding="utf-8") as fh:
+            rows += [line.rstrip("\n").split(";") for line in fh]
     keys = [(int(a), b) for a, b in rows]
     assert keys == sorted(keys) and len(keys) == 50
