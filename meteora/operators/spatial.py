@@ -139,12 +139,17 @@ def k_nearest(
     dist = euclidean([F.col(c) for c in query_coords], [F.col(c) for c in point_coords])
     order = Window.partitionBy(query_id).orderBy(F.col("distance").asc(), F.col(point_id).asc())
 
-    pending = queries
+    cells = [span / (2 ** (levels - 1 - level)) for level in range(levels)]
+    pending = _with_start_level(points, queries, k, point_coords, query_coords, query_id, origin, cells)
+    pending = pending.checkpoint(eager=True)
+    first = pending.agg(F.min("_start")).collect()[0][0]
+    level = levels - 1 if first is None else int(first)
     settled: list[DataFrame] = []
-    for level in range(levels):
-        cell = span / (2 ** (levels - 1 - level))
+    while True:
+        cell = cells[level]
         last = level == levels - 1
-        probe = _probe(pending, query_coords, origin, cell, offsets)
+        active = pending.where(F.col("_start") <= level).drop("_start")
+        probe = _probe(active, query_coords, origin, cell, offsets)
         keyed = _keyed(points, point_coords, origin, cell)
         cand = probe.join(keyed, keys, "inner").drop(*keys)
         if exclude is not None:
@@ -166,14 +171,68 @@ def k_nearest(
         )
         settled.append(top.join(done, query_id, "left_semi"))
         pending = pending.join(done, query_id, "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
+        left, nxt = pending.agg(F.count(F.lit(1)), F.min("_start")).collect()[0]
+        if left == 0:
             break
+        level = max(level + 1, int(nxt))
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _with_start_level(
+    points: DataFrame,
+    queries: DataFrame,
+    k: int,
+    point_coords: list[str],
+    query_coords: list[str],
+    query_id: str,
+    origin: list[float],
+    cells: list[float],
+) -> DataFrame:
+    """Queries with ``_start``: the finest level whose cell around the query holds at least k points.
+
+    A query cannot settle at a level where its whole neighbourhood holds fewer
+    than k points, and once its own cell holds k points its k-th distance is at
+    most the cell diagonal, so (in up to four dimensions) it settles at that
+    level or the next one.  The
+    counts come from one aggregation of (level, cell) keys with partial
+    aggregation, so a crowded cell costs one row per task.  Queries whose cell
+    is never that full start at the coarsest level.  The start level only
+    decides where the search begins; every level checks exactly.
+    """
+    dims = len(point_coords)
+
+    def level_cells(cols: list[str]) -> Column:
+        return F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(level).alias("_lvl"),
+                        *_cell_cols([F.col(c) for c in cols], origin, cell, "_g"),
+                    )
+                    for level, cell in enumerate(cells)
+                ]
+            )
+        )
+
+    keys = ["_lvl", *[f"_g{i}" for i in range(dims)]]
+    full = (
+        points.select(level_cells(point_coords).alias("_c"))
+        .select("_c.*")
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .where(F.col("_cnt") >= k)
+        .select(*keys)
+    )
+    qcells = queries.select(query_id, level_cells(query_coords).alias("_c")).select(query_id, "_c.*")
+    start = qcells.join(full, keys, "left_semi").groupBy(query_id).agg(F.min("_lvl").alias("_start"))
+    return queries.join(start, query_id, "left").withColumn(
+        "_start", F.coalesce(F.col("_start"), F.lit(len(cells) - 1))
+    )
+
+
 def _ranked_empty(points: DataFrame, queries: DataFrame) -> DataFrame:
     extra = [T.StructField("distance", T.DoubleType()), T.StructField("rank", T.IntegerType())]
     return _empty_with(points.sparkSession, [queries, points], extra)
