@@ -92,6 +92,35 @@ def test_k_nearest_matches_brute_force_on_clustered_points(spark):
             assert math.isclose(r[2], e[1], rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_k_nearest_with_a_third_of_points_in_one_spot(spark):
+    # A hot spot: a third of the points share one location, so one grid cell
+    # stays crowded at every level; queries sit inside, beside and far from it.
+    rng = np.random.default_rng(11)
+    spread = rng.uniform(-20, 20, size=(400, 4))
+    hot = np.tile([[1.0, 2.0, 3.0, 4.0]], (200, 1))
+    P = np.vstack([spread, hot])
+    ids = [int(i) for i in rng.permutation(len(P)) * 3 + 1]
+    Q = np.vstack([[[1.0, 2.0, 3.0, 4.0], [1.01, 2.0, 3.0, 4.0], [60.0, -60.0, 0.0, 0.0]], rng.uniform(-20, 20, size=(20, 4))])
+    pts = spark.createDataFrame(
+        [(i, 1, *map(float, p)) for i, p in zip(ids, P)], "id LONG, label INT, f0 DOUBLE, f1 DOUBLE, f2 DOUBLE, f3 DOUBLE"
+    )
+    qs = spark.createDataFrame(
+        [(j, *map(float, q)) for j, q in enumerate(Q)], "query_id LONG, q0 DOUBLE, q1 DOUBLE, q2 DOUBLE, q3 DOUBLE"
+    )
+    got = spatial.k_nearest(pts, qs, 3, ["f0", "f1", "f2", "f3"], ["q0", "q1", "q2", "q3"]).collect()
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r.query_id, []).append((r.rank, r.id, r.distance))
+    want = _brute_knn(P, ids, Q, 3)
+    assert sorted(by_q) == list(range(len(Q)))
+    for j, exp in enumerate(want):
+        rows = sorted(by_q[j])
+        assert [r[0] for r in rows] == [1, 2, 3]
+        assert [r[1] for r in rows] == [e[0] for e in exp]
+        for r, e in zip(rows, exp):
+            assert math.isclose(r[2], e[1], rel_tol=1e-12, abs_tol=1e-12)
+
+
 def test_folds_are_contiguous_and_balanced(spark):
     df = spark.createDataFrame([(i * 7 + 3,) for i in range(101)], "id LONG").repartition(5)
     folds = sampling.assign_folds(df, 3).orderBy("id").collect()
