@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Scratch folders of this process that still exist.
+_made: set[str] = set()
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "meteora") -> SparkSession:
     """A local session with adaptive execution on and the web UI off.
@@ -37,11 +40,12 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only when none is set.
+    """Return the shared checkpoint folder that the session names.
 
-    Clusters name a shared, fault-tolerant folder in ``spark.checkpoint.dir``;
-    jobs read it from the session.  A fresh folder is made only for local runs
-    where nothing is configured.
+    Clusters name a shared, fault-tolerant folder in ``spark.checkpoint.dir``.
+    A session in one process may go without: it gets a private temporary
+    folder.  A cluster without one is an error, because executors could not
+    see a folder on the driver's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="meteora-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -56,5 +62,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique path under the shared checkpoint folder for intermediate tables."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, *paths: str) -> None:
+    """Delete folders that ``scratch_path`` named in this process; other paths are an error."""
+    for path in paths:
+        if path not in _made:
+            raise ValueError(f"not a scratch folder of this run: {path}")
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        _made.discard(path)
+
+
+def store(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write a DataFrame to a scratch table and return the reread table with its path.
+
+    This cuts the lineage once for all readers: a lost executor costs only the
+    tasks that it ran, and Spark knows the table's size when it plans joins.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
