@@ -77,12 +77,12 @@ def drop_scratch(spark: SparkSession, *paths: str) -> None:
         _made.discard(path)
 
 
-def store(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+def store(df: DataFrame, purpose: str, compression: str = "snappy") -> tuple[DataFrame, str]:
     """Write a DataFrame to a scratch table and return the reread table with its path.
 
     This cuts the lineage once for all readers: a lost executor costs only the
     tasks that it ran, and Spark knows the table's size when it plans joins.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
