@@ -17,8 +17,8 @@ from meteora.llm.skew import lookup
 from meteora.session import drop_scratch, store
 
 BITS = 64
-#: Bits in each segment whose set bits are counted.
-SEGMENT = 4
+#: The lower and the upper bit of all two-bit segments.
+LOWER, UPPER = 0x5555555555555555, -0x5555555555555556
 #: Shingles whose bits are unpacked at a time.
 CHUNK = 1 << 15
 
@@ -59,24 +59,34 @@ def simhash(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", wor
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 
-def _cells(value) -> F.Column:
-    """The cell of a fingerprint's segment bit counts and the cells one step away.
+def _flipped(prints: DataFrame) -> DataFrame:
+    """Every row once with its fingerprint as ``value`` and once for each bit with that bit flipped (``mask``)."""
+    masks = F.array(*(F.lit(m).cast("long") for m in (0, *(1 << i for i in range(63)), -(1 << 63))))
+    out = prints.select("*", F.explode(masks).alias("mask"))
+    return out.withColumn("value", F.col("fingerprint").bitwiseXOR(F.col("mask")))
 
-    Each count takes three bits of a cell number.  Flipping one bit of a
-    fingerprint moves it by one step at most.
+
+def _cells(prints: DataFrame) -> DataFrame:
+    """``fingerprint`` with the ``cell`` of its segments' bit counts and with each cell one step away.
+
+    A cell packs the counts (0, 1 or 2) of the 32 two-bit segments into 64 bits.
+    Flipping one bit moves a fingerprint by one step.  Where both bits of a segment
+    are equal, both flips lead to the same cell and one is enough.
     """
-    counts = [F.bit_count(F.shiftrightunsigned(value, i).bitwiseAND(F.lit(2**SEGMENT - 1))) for i in range(0, BITS, SEGMENT)]
-    home = sum((c.cast("long") * F.lit(8**i) for i, c in enumerate(counts)), F.lit(0).cast("long"))
-    steps = [F.when(c < SEGMENT, home + F.lit(8**i)) for i, c in enumerate(counts)]
-    steps += [F.when(c > 0, home - F.lit(8**i)) for i, c in enumerate(counts)]
-    return F.array_compact(F.array(home, *steps))
+    value, own = F.col("value"), F.col("fingerprint")
+    differ = own.bitwiseXOR(F.shiftrightunsigned(own, 1))
+    upper = F.col("mask").bitwiseAND(F.lit(UPPER)) != 0
+    needed = ~upper | (differ.bitwiseAND(F.shiftrightunsigned("mask", 1)) != 0)
+    one = value.bitwiseXOR(F.shiftrightunsigned(value, 1)).bitwiseAND(F.lit(LOWER))
+    two = value.bitwiseAND(F.shiftleft(value, 1)).bitwiseAND(F.lit(UPPER))
+    return _flipped(prints).filter(needed).select("fingerprint", one.bitwiseOR(two).alias("cell"))
 
 
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all nodes whose fingerprints differ in two bits or fewer.
 
     ``prints`` has one row for each ``fingerprint`` with its ``node``.
-    Fingerprints map to the bit counts of their 4-bit segments; the Manhattan
+    Fingerprints map to the bit counts of their 2-bit segments; the Manhattan
     distance of those counts never exceeds the number of differing bits.  So
     two fingerprints within two bits have a grid cell in common among their own
     cells and those one step away.  Only fingerprints that share a cell go on to
@@ -85,7 +95,7 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     at most) are linked to the smallest node among them, not pair by pair.
     """
     spark = prints.sparkSession
-    near = prints.select("fingerprint", F.explode(_cells(F.col("fingerprint"))).alias("cell"))
+    near = _cells(prints)
     shared, shared_path = store(
         near.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
         .filter("low <> high").select("cell"),
@@ -93,9 +103,7 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     )
     kept = near.join(shared, "cell", "left_semi").select("fingerprint").distinct()
     candidates = prints.join(kept, "fingerprint", "left_semi")
-    value = F.col("fingerprint")
-    flips = [value.bitwiseXOR(F.lit(1 << i if i < 63 else -(1 << 63)).cast("long")) for i in range(BITS)]
-    around = candidates.select("node", F.explode(F.array(value, *flips)).alias("middle"))
+    around = _flipped(candidates).select("node", F.col("value").alias("middle"))
     groups = around.groupBy("middle").agg(F.collect_list("node").alias("nodes")).filter(F.size("nodes") > 1)
     links, links_path = store(
         groups.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b")).filter("a <> b").distinct(), "near"
