@@ -28,6 +28,8 @@ from meteora.session import drop_scratch, scratch_path, store
 
 #: Tokens after which a block ends.
 BLOCK_TOKENS = 1 << 17
+#: Texts that the tokenizer gets in one call; its results take far more memory than the ids.
+ENCODED_AT_ONCE = 2000
 #: Documents, tokens, checkpoints and bytes of codes in a block.
 BLOCK_HEAD = struct.Struct("<4q")
 
@@ -40,8 +42,11 @@ def _encoder(tokenizer_json: str) -> PartEncoder:
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def encode_many(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        found = []
+        for start in range(0, len(texts), ENCODED_AT_ONCE):
+            block = tokenizer.encode_batch_fast(texts[start : start + ENCODED_AT_ONCE], add_special_tokens=False)
+            found += [np.array(e.ids, dtype="<u4").tobytes() for e in block]
+        return found
 
     return PartEncoder(encode_many)
 

@@ -50,12 +50,17 @@ class IndexFile:
     last: str
 
 
+def one_line(url: Column) -> Column:
+    """A URL with its line breaks as ``%0A`` and ``%0D``."""
+    return F.replace(F.replace(url, F.lit("\n"), F.lit("%0A")), F.lit("\r"), F.lit("%0D"))
+
+
 def url_key(url: Column) -> Column:
     """Reversed host, ``)`` and path with query: ``http://www.a.org/b?c#d`` becomes ``org,a)/b?c``.
 
     Scheme, ``www.``, port and fragment don't count.  A null URL has the key ``)``.
     """
-    plain = F.regexp_replace(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
+    plain = F.regexp_replace(one_line(F.coalesce(url, F.lit(""))), r"^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(plain, r"^([^/?]*)", 1)), r"^[^@]*@|^www\.|:\d*$", "")
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.regexp_extract(plain, r"^[^/?]*(.*)$", 1))
 
@@ -141,10 +146,9 @@ def write_archive(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     URL become ``%0A`` and ``%0D``.
     """
     spark = pages.sparkSession
-    safe_url = F.replace(F.replace(F.col(url_col), F.lit("\n"), F.lit("%0A")), F.lit("\r"), F.lit("%0D"))
     rows = pages.select(
         F.col(id_col).cast("bigint").alias("id"),
-        safe_url.alias("url"),
+        one_line(F.col(url_col)).alias("url"),
         F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.sha1("payload"))
     long, long_path = store(rows.filter(F.octet_length("payload") >= REVISIT_BYTES).select("id", "digest"), "digests")
