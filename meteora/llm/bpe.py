@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from meteora.llm.parts import REMEMBERED, PartEncoder, batches_of
+from meteora.llm.parts import BATCH_BYTES, REMEMBERED, PartEncoder, batches_of
 
 #: The split pattern that the rank files were made for.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -200,7 +200,7 @@ def encode_texts(
         rank_file = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in batches_of(batches, 16_000_000):
+        for keys, texts in batches_of(batches, BATCH_BYTES):
             ids = codec(rank_file, pattern).encode([t or "" for t in texts])
             yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary())], [id_col, "ids"])
 
@@ -214,7 +214,7 @@ def decode_ids(encoded: DataFrame, rank_path: str, id_col: str = "doc_id", ids_c
         rank_file = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, ids in batches_of(batches, 16_000_000):
+        for keys, ids in batches_of(batches, BATCH_BYTES):
             data = codec(rank_file).decode([i or b"" for i in ids])
             yield pa.RecordBatch.from_arrays([keys, pa.array(data, pa.binary())], [id_col, "data"])
 
@@ -238,7 +238,7 @@ def token_digests(
         return pa.array([hashlib.sha256(v).hexdigest() for v in values])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in batches_of(batches, 16_000_000):
+        for keys, texts in batches_of(batches, BATCH_BYTES):
             own = codec(rank_file)
             ids = own.encode([t or "" for t in texts])
             counts = pa.array([len(i) // 4 for i in ids], pa.int64())

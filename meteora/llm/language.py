@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteora.llm.grams import hashed, mean_weights
-from meteora.llm.parts import batches_of
+from meteora.llm.parts import BATCH_BYTES, batches_of
 from meteora.llm.skew import lookup
 from meteora.session import drop_scratch, store
 
@@ -48,7 +48,7 @@ def _sequence_counts(rows: DataFrame, languages: list[str]) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), 1 << BITS), dtype=np.int64)
-        for names, texts in batches_of(batches, 8_000_000):
+        for names, texts in batches_of(batches, BATCH_BYTES):
             own = np.array([number[n] for n in names.to_pylist()])
             for owner, codes in hashed([t.lower().encode() for t in texts], WIDTH, BITS):
                 total += np.bincount(own[owner] << BITS | codes, minlength=total.size).reshape(total.shape)
@@ -70,7 +70,7 @@ def _likelihoods(rows: DataFrame, weights: np.ndarray, languages: list[str]) ->
     shared = rows.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in batches_of(batches, 8_000_000):
+        for keys, texts in batches_of(batches, BATCH_BYTES):
             mean, count = mean_weights([(t or "").lower().encode() for t in texts], shared.value, WIDTH)
             # Sequences overlap, so only every third one is evidence of its own.
             yield pa.RecordBatch.from_arrays(

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteora.llm.grams import hashed, mean_weights
-from meteora.llm.parts import batches_of
+from meteora.llm.parts import BATCH_BYTES, batches_of, training_sample
 
 #: Rated texts that a model is fitted on at most.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 3_000
 #: Byte sequences of this width are hashed to two to the power of ``BITS`` weights.
 WIDTH, BITS = 4, 17
 ROUNDS, RATE, RIDGE = 150, 3.0, 1e-7
@@ -77,11 +77,11 @@ def fit(texts: list[bytes], grades: np.ndarray) -> GradeModel:
     return GradeModel(w.astype(np.float32), np.cumsum(np.concatenate([free[:1], np.exp(free[1:])])))
 
 
-def train(rated: DataFrame, text_col: str = "text", grade_col: str = "grade") -> GradeModel:
-    """Fit a model on at most ``TRAINING_TEXTS`` rows with a grade, chosen by a hash of their text."""
-    rows = rated.filter(F.col(grade_col) >= 0).select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(grade_col).cast("int").alias("grade"))
-    sample = rows.orderBy(F.xxhash64("text"), "grade").limit(TRAINING_TEXTS).toPandas()
-    return fit([t.encode() for t in sample["text"]], sample["grade"].to_numpy(dtype=np.int64))
+def train(rated: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade") -> GradeModel:
+    """Fit a model on ``TRAINING_TEXTS`` rows with a grade at most, chosen by a hash of their id."""
+    rows = rated.filter(F.col(grade_col) >= 0).select(id_col, F.coalesce(text_col, F.lit("")).alias("text"), F.col(grade_col).cast("int").alias("grade"))
+    sample = training_sample(rows, TRAINING_TEXTS, id_col)
+    return fit([t.encode() for t in sample["text"].to_pylist()], sample["grade"].to_numpy().astype(np.int64))
 
 
 def grade(docs: DataFrame, model: GradeModel, least: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,7 +94,7 @@ def grade(docs: DataFrame, model: GradeModel, least: float, id_col: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in batches_of(batches, 16_000_000):
+        for keys, texts in batches_of(batches, BATCH_BYTES):
             tails = shared.value.tails([(t or "").encode() for t in texts])
             expected = tails.sum(axis=1)
             yield pa.RecordBatch.from_arrays(

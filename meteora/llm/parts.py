@@ -8,9 +8,13 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Parts whose ids a worker remembers from one batch to the next.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+#: Bytes of text that a task works on at a time; words and lists take many times as much.
+BATCH_BYTES = 4_000_000
 #: A space before white space or the end, where a text can't be cut at every space.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
@@ -58,3 +62,10 @@ def batches_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[p
             stop = max(start + 1, int(np.searchsorted(ends, base + size, "right")))
             yield batch.column(0)[start:stop], values[start:stop].to_pylist()
             start = stop
+
+
+def training_sample(rows: DataFrame, size: int, id_col: str) -> pa.Table:
+    """About ``size`` rows, and never more, chosen by a hash of their id and handed to the driver."""
+    total = rows.select(id_col).count()
+    share = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < F.lit(1_000_000 * size / max(total, 1))
+    return rows.filter(share).limit(size).toArrow()

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from meteora.llm.huffman import STRIDE, HuffmanCode, code_lengths
-from meteora.llm.parts import PartEncoder, batches_of
+from meteora.llm.parts import BATCH_BYTES, PartEncoder, batches_of
 from meteora.session import drop_scratch, scratch_path, store
 
 #: Tokens after which a block ends.
@@ -61,7 +61,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, tex
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in batches_of(batches, 16_000_000):
+        for keys, texts in batches_of(batches, BATCH_BYTES):
             ids = [i + end for i in _encoder(tokenizer_json).encode([t or "" for t in texts])]
             yield pa.RecordBatch.from_arrays([keys.cast(pa.int64()), pa.array(ids, pa.binary())], ["id", "ids"])
 

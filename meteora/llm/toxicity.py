@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteora.llm.parts import REMEMBERED, batches_of
+from meteora.llm.parts import BATCH_BYTES, REMEMBERED, batches_of, training_sample
 
 #: Labelled texts that a model is fitted on at most.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 3_000
 #: Words whose kernel values represent any other word.
 LANDMARKS = 300
 #: Pull of the support vector machine towards small weights.
@@ -225,11 +225,11 @@ def _two_best(margins: list[float]) -> tuple[float, float]:
     return max(top[0], -3.0), max(top[1], -3.0)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit a model on at most ``TRAINING_TEXTS`` rows with label 0 or 1, chosen by a hash of their text."""
-    rows = labelled.filter(F.col(label_col).isin(0, 1)).select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(TRAINING_TEXTS).toPandas()
-    return fit(sample["text"].tolist(), sample["toxic"].tolist())
+def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Fit a model on ``TRAINING_TEXTS`` rows with label 0 or 1 at most, chosen by a hash of their id."""
+    rows = labelled.filter(F.col(label_col).isin(0, 1)).select(id_col, F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic"))
+    sample = training_sample(rows, TRAINING_TEXTS, id_col)
+    return fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
 
 
 #: Margins that this worker process remembers, by model.
@@ -243,7 +243,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         name = (hash(model.weights.tobytes()), model.bias)
-        for keys, texts in batches_of(batches, 16_000_000):
+        for keys, texts in batches_of(batches, BATCH_BYTES):
             margins = _known.get(name, {})
             if len(margins) > REMEMBERED:
                 margins = dict(islice(margins.items(), REMEMBERED // 2))
