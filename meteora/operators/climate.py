@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteora.functions.calendar import in_years, month_start, year_month_text, year_of
-from meteora.operators.joins import bounded_broadcast, in_region
+from meteora.operators.joins import in_region
 
 
 def with_calendar_keys(readings: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def regional_yearly_extremes(temps: DataFrame, region_stations: DataFrame, first
         .agg(F.max("temperature").alias("hi"), F.min("temperature").alias("lo"))
     )
     members = region_stations.select("region", "station").distinct()
-    joined = per_station.join(bounded_broadcast(members), "station", "inner")
+    joined = per_station.join(members, "station", "inner")
     return joined.groupBy("region", "year").agg(
         F.max("hi").alias("max_temperature"), F.min("lo").alias("min_temperature")
     )
@@ -240,7 +240,7 @@ def warm_station_wet_days(
     warm = filter_band(station_max_temperature(temps), "max_temperature", *temp_band)
     daily = daily_precipitation(precip)
     wet = daily.where(F.round("daily_precipitation", 6).between(float(rain_band[0]), float(rain_band[1])))
-    return wet.join(bounded_broadcast(warm), "station", "inner").select(
+    return wet.join(warm, "station", "inner").select(
         "station", "obs_date", "max_temperature", "daily_precipitation"
     )
 

@@ -20,6 +20,7 @@ row-by-row formulas exactly in real arithmetic.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ from meteora.functions.geo import (
     haversine_km,
     kernel_cutoff,
 )
-from meteora.operators.joins import bounded_broadcast
 from meteora.operators.spatial import pairs_within
 from meteora.operators.stations import XYZ, with_xyz
 
@@ -48,11 +48,16 @@ def seconds_to_text(s: int) -> str:
     return f"{s // 3600:02d}:{s % 3600 // 60:02d}:{s % 60:02d}"
 
 
-def history(temps: DataFrame, date: dt.date) -> DataFrame:
-    """Readings strictly before the target date with a value and a well-formed time."""
-    return temps.where(
-        (F.col("obs_date") < F.lit(date)) & F.col("temperature").isNotNull() & is_time_of_day("obs_time")
-    ).select("station", "obs_date", time_of_day_seconds("obs_time").alias("obs_second"), "temperature")
+def history(temps: DataFrame, date: dt.date, h_days: float | None = None) -> DataFrame:
+    """Readings strictly before the target date with a value and a well-formed time.
+
+    ``h_days`` leaves out days so long before the date that a day kernel of this
+    bandwidth is exactly zero.  Use it where the kernels are multiplied.
+    """
+    wanted = (F.col("obs_date") < F.lit(date)) & F.col("temperature").isNotNull() & is_time_of_day("obs_time")
+    if h_days is not None and (days := math.ceil(kernel_cutoff(h_days))) < date.toordinal():
+        wanted &= F.col("obs_date") >= F.lit(date - dt.timedelta(days=days))
+    return temps.where(wanted).select("station", "obs_date", time_of_day_seconds("obs_time").alias("obs_second"), "temperature")
 
 
 def station_kernel(stations: DataFrame, lat: float, lon: float, h_km: float, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
@@ -79,7 +84,7 @@ def kernel_weights(
     """Every history reading with its distance, gaps and the three kernel weights."""
     target = parse_time_text(time_text)
     ks = station_kernel(stations, lat, lon, h_km)
-    hist = history(temps, date).join(bounded_broadcast(ks), "station", "inner")
+    hist = history(temps, date).join(ks, "station", "inner")
     hour_gap = F.abs(F.col("obs_second") - F.lit(target)) / F.lit(3600.0)
     return hist.select(
         "station",
@@ -120,7 +125,7 @@ def kernel_forecast(
     if combine not in ("sum", "product"):
         raise ValueError("combine must be 'sum' or 'product'")
     ks = station_kernel(stations, lat, lon, h_km).select("station", "k_distance")
-    hist = history(temps, date).join(bounded_broadcast(ks), "station", "inner")
+    hist = history(temps, date, h_days if combine == "product" else None).join(ks, "station", "inner")
     kd = gaussian_kernel(_day_gap(date), h_days)
     y = F.col("temperature")
     if combine == "product":
@@ -185,7 +190,7 @@ def station_grid_forecast(
     """
     target = parse_time_text(time_text)
     known = stations.select("station")
-    hist = history(temps, date).join(bounded_broadcast(known), "station", "left_semi")
+    hist = history(temps, date, h_days).join(known, "station", "left_semi")
     kd = gaussian_kernel(_day_gap(date), h_days)
     kt = gaussian_kernel(F.abs(F.col("obs_second") - F.lit(target)) / F.lit(3600.0), h_hours)
     w = kd * kt
@@ -217,14 +222,14 @@ def forecast_backtest(
     observed, forecast, error (forecast - observed).
     """
     known = stations.select("station")
-    hist = history(temps, date).join(bounded_broadcast(known), "station", "left_semi")
+    hist = history(temps, date, h_days).join(known, "station", "left_semi")
     kd = gaussian_kernel(_day_gap(date), h_days)
     per_source = hist.groupBy(F.col("station").alias("source"), F.col("obs_second").alias("src_second")).agg(
         F.sum(kd * F.col("temperature")).alias("a"), F.sum(kd).alias("b")
     )
     day = temps.where(
         (F.col("obs_date") == F.lit(date)) & F.col("temperature").isNotNull() & is_time_of_day("obs_time")
-    ).join(bounded_broadcast(known), "station", "left_semi")
+    ).join(known, "station", "left_semi")
     targets = day.select("station", time_of_day_seconds("obs_time").alias("obs_second"), F.col("temperature").alias("observed"))
     # Target times of day are bounded by the 86,400 seconds of a day (24 for hourly
     # readings), so they travel as literals and each per-source sum gets every one.

@@ -1,23 +1,10 @@
-"""Joins with dimension tables, broadcasting only sides of a checked size."""
+"""Joins with dimension tables; Spark broadcasts the sides whose size is below its own limit."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension side, in rows, that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``row_limit`` rows.
-
-    The count is one small job over the dimension side.  Above the limit the
-    side is returned unhinted and the optimiser plans a shuffle join instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= row_limit else df
-
 
 def attach_coordinates(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``lat`` and ``lon`` of the reading's station; unknown stations keep null coordinates.
@@ -25,13 +12,13 @@ def attach_coordinates(readings: DataFrame, stations: DataFrame) -> DataFrame:
     Station ids are unique in the station table, so no reading is duplicated.
     """
     coords = stations.select("station", "lat", "lon")
-    return readings.join(bounded_broadcast(coords), "station", "left")
+    return readings.join(coords, "station", "left")
 
 
 def known_stations(readings: DataFrame, stations: DataFrame, extra: tuple[str, ...] = ("lat", "lon")) -> DataFrame:
     """Inner lookup of station attributes; readings of unknown stations drop out."""
     dim = stations.select("station", *extra)
-    return readings.join(bounded_broadcast(dim), "station", "inner")
+    return readings.join(dim, "station", "inner")
 
 
 def region_members(region_stations: DataFrame, region: str) -> DataFrame:
@@ -41,4 +28,4 @@ def region_members(region_stations: DataFrame, region: str) -> DataFrame:
 
 def in_region(readings: DataFrame, members: DataFrame) -> DataFrame:
     """Membership test as a semi join: a station listed twice never duplicates a reading."""
-    return readings.join(bounded_broadcast(members), "station", "left_semi")
+    return readings.join(members, "station", "left_semi")

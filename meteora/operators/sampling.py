@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from meteora.functions.calendar import in_years, month_start, year_month_text
 from meteora.functions.hashing import keyed_uniform
+from meteora.session import ensure_checkpoint_dir
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 1) -> DataFrame:
-    """Bernoulli sample without replacement; every row, repeats included, is drawn independently."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample without replacement; every row, repeats included, is drawn independently.
+
+    ``df`` must come straight from Parquet files.  A row's draw depends on the
+    seed, its file and its place in it, so the same files give the same sample
+    on any number of cores and with any split size.
+    """
+    return df.where(keyed_uniform(seed, "_metadata.file_name", "_metadata.row_index") < F.lit(fraction))
 
 
 def scaled_sample_counts(
@@ -19,11 +25,10 @@ def scaled_sample_counts(
 ) -> DataFrame:
     """Monthly counts of readings above ``threshold`` estimated from a Bernoulli sample.
 
-    Rows are drawn independently, so filtering before sampling draws from the
-    same distribution while letting the filters reach the scan.
+    Spark puts both filters into the scan, so the sample costs no extra pass.
     """
-    r = temps.where(in_years("obs_date", first_year, last_year) & (F.col("temperature") > F.lit(float(threshold))))
-    kept = r.sample(withReplacement=False, fraction=fraction, seed=seed)
+    wanted = in_years("obs_date", first_year, last_year) & (F.col("temperature") > F.lit(float(threshold)))
+    kept = sample_rows(temps, fraction, seed).where(wanted)
     agg = kept.groupBy(month_start("obs_date").alias("m")).agg(F.count(F.lit(1)).alias("k"))
     scale = round(1.0 / fraction)
     return agg.select(
@@ -64,6 +69,7 @@ def with_positions(df: DataFrame, order_col: str = "id", position_col: str = "po
     each partition and the positions come from the same files, and no step puts
     all rows in one task.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(order_col)
         .withColumn("_pid", F.spark_partition_id())

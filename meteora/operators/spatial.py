@@ -7,8 +7,8 @@ hash join on the cell key and the distance test runs on those candidates only.
 * :func:`pairs_within` finds every pair within a radius in one join.
 * :func:`k_nearest` finds the exact k nearest points level by level, from fine
   cells to coarse ones.  A query is settled at the first level where it has k
-  candidates and its k-th distance is at most the cell size: every point
-  outside the probed cells is then strictly farther.  Only unsettled queries
+  candidates and its k-th distance is below the cell size by more than any
+  rounding: every point outside the probed cells is then strictly farther.  Only unsettled queries
   move on, and the coarsest level covers all points, so every query is settled.
 """
 
@@ -30,7 +30,7 @@ def neighbour_offsets(dims: int, reach: int, cell: float, radius: float) -> list
     out = []
     for off in itertools.product(range(-reach, reach + 1), repeat=dims):
         gap2 = sum((max(0, abs(o) - 1) * cell) ** 2 for o in off)
-        if gap2 <= radius * radius * (1 + 1e-12):
+        if gap2 <= radius * radius * (1 + 1e-6):
             out.append(off)
     return out
 
@@ -42,7 +42,8 @@ def _cell_cols(coords: list[Column], origin: list[float], cell: float, prefix: s
 def _probe(df: DataFrame, coords: list[str], origin: list[float], cell: float, offsets: list[tuple[int, ...]]) -> DataFrame:
     """One row per (row, probed cell) with the probed cell's key in ``_g0.._gN``."""
     dims = len(coords)
-    offs = F.array(*[F.struct(*[F.lit(o[i]).alias(f"o{i}") for i in range(dims)]) for o in offsets])
+    # One expression text is much quicker to build than a literal for every number.
+    offs = F.expr("array(" + ", ".join(f"struct({', '.join(f'{v} AS o{i}' for i, v in enumerate(o))})" for o in offsets) + ")")
     base = df.select("*", *_cell_cols([F.col(c) for c in coords], origin, cell, "_b"), F.explode(offs).alias("_o"))
     keys = [(F.col(f"_b{i}") + F.col(f"_o.o{i}")).alias(f"_g{i}") for i in range(dims)]
     return base.select(*[c for c in df.columns], *keys)
@@ -52,6 +53,11 @@ def _keyed(df: DataFrame, coords: list[str], origin: list[float], cell: float) -
     return df.select("*", *_cell_cols([F.col(c) for c in coords], origin, cell, "_g"))
 
 
+def rounding(origin: list[float], span: float) -> float:
+    """More than the error of a coordinate's distance from the origin."""
+    return 1e-14 * (max(abs(o) for o in origin) + span)
+
+
 def extent(frames: list[tuple[DataFrame, list[str]]]) -> tuple[list[float], float] | None:
     """Per-dimension minimum over all frames and the largest per-dimension span."""
     lows, highs = None, None
@@ -87,8 +93,9 @@ def pairs_within(
     ext = extent([(queries, query_coords), (points, point_coords)])
     if ext is None:
         return _empty_pairs(queries, points, distance_col)
-    origin, _ = ext
-    cell = radius / cells_per_radius
+    origin, span = ext
+    # Slightly wider cells: a point at exactly the radius stays within reach however its cell is rounded.
+    cell = radius / cells_per_radius * (1 + 1e-9) + 4 * rounding(origin, span)
     offsets = neighbour_offsets(len(query_coords), cells_per_radius, cell, radius)
     probe = _probe(queries, query_coords, origin, cell, offsets)
     keyed = _keyed(points, point_coords, origin, cell)
@@ -117,9 +124,14 @@ def k_nearest(
     query_id: str = "query_id",
     exclude: Column | None = None,
     refine: int = 3,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """The exact k nearest points of every query: query columns, point columns, ``distance``, ``rank``.
 
+    With a ``tolerance``, all points that are farther than the k-th one by no
+    more than this share and amount come, too, so that a finer measure can
+    choose among them.
+
     Ranks order by distance, then by the point id.  ``exclude`` is a condition
     over the joined columns naming candidates a query must not use (for example
     points of the same fold).  A query with fewer than k usable points gets all
@@ -147,6 +159,7 @@ def k_nearest(
     settled: list[DataFrame] = []
     while True:
         cell = cells[level]
+        safe = cell * (1 - 1e-9) - 4 * rounding(origin, span)
         last = level == levels - 1
         active = pending.where(F.col("_start") <= level).drop("_start")
         probe = _probe(active, query_coords, origin, cell, offsets)
@@ -154,19 +167,20 @@ def k_nearest(
         cand = probe.join(keyed, keys, "inner").drop(*keys)
         if exclude is not None:
             cand = cand.where(~exclude)
-        top = (
-            cand.withColumn("distance", dist)
-            .withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= k)
-            .checkpoint(eager=True)
-        )
+        ranked = cand.withColumn("distance", dist).withColumn("rank", F.row_number().over(order).cast("int"))
+        kept = F.col("rank") <= k
+        if tolerance:
+            kth = F.max(F.when(kept, F.col("distance"))).over(Window.partitionBy(query_id))
+            ranked = ranked.withColumn("_kth", kth)
+            kept = F.col("distance") <= F.col("_kth") * (1 + tolerance) + tolerance
+        top = ranked.where(kept).drop("_kth").checkpoint(eager=True)
         if last:
             settled.append(top)
             break
         done = (
             top.groupBy(query_id)
-            .agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_dk"))
-            .where((F.col("_n") >= k) & (F.col("_dk") <= F.lit(cell)))
+            .agg(F.count(F.lit(1)).alias("_n"), F.max(F.when(F.col("rank") <= k, F.col("distance"))).alias("_dk"))
+            .where((F.col("_n") >= k) & (F.col("_dk") * (1 + tolerance) + tolerance < F.lit(safe)))
             .select(query_id)
         )
         settled.append(top.join(done, query_id, "left_semi"))

@@ -46,18 +46,21 @@ def pairs_within_km(stations: DataFrame, km: float, radius_km: float = EARTH_RAD
     return cand.select("station_a", "station_b", d.alias("distance_km")).where(F.col("distance_km") <= F.lit(float(km)))
 
 
-def nearest_other(stations: DataFrame, candidates: int = 3, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+def nearest_other(stations: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
     """For every station, the nearest other station by haversine km, ties to the smaller id.
 
-    The exact nearest few by straight-line distance on the unit sphere (which
-    orders places as great-circle distance does) come from the level-wise grid
-    search; the haversine distance then picks among them.
+    Straight-line distance on the unit sphere orders places as great-circle
+    distance does, up to rounding.  The level-wise grid search returns the nearest
+    station with all that tie with it within rounding; the haversine distance
+    then picks among them.
     """
     pts = with_xyz(stations.select(F.col("station").alias("id"), "lat", "lon"))
     qs = with_xyz(stations.select(F.col("station").alias("query_id"), "lat", "lon"), "q_").select(
         "query_id", F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"), *[f"q_{n}" for n in XYZ]
     )
-    near = k_nearest(pts, qs, candidates, XYZ, [f"q_{n}" for n in XYZ], "id", "query_id", exclude=F.col("id") == F.col("query_id"))
+    near = k_nearest(
+        pts, qs, 1, XYZ, [f"q_{n}" for n in XYZ], "id", "query_id", exclude=F.col("id") == F.col("query_id"), tolerance=1e-9
+    )
     d = haversine_km("q_lat", "q_lon", "lat", "lon", radius_km)
     best = near.select("query_id", "id", d.alias("km")).groupBy("query_id").agg(
         F.min(F.struct(F.col("km"), F.col("id"))).alias("b")

@@ -306,7 +306,9 @@ FROM temperature_readings GROUP BY 1, 2
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bernoulli sample of one percent of the temperature readings (seed 1)."""
-    return _temps(spark, data_dir).sample(withReplacement=False, fraction=0.01, seed=1)
+    from meteora.operators import sampling
+
+    return sampling.sample_rows(_temps(spark, data_dir), 0.01, seed=1)
 
 
 def sampled_monthly_warm_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
