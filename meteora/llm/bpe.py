@@ -25,6 +25,7 @@ BLOCK = 400_000
 LONG_WORD = 64
 
 #: Each round replaces the leftmost pair of lowest rank in every word that still has one.
+#: Rank and both positions, below 128 each, are packed into one number, so the lowest comes first.
 MERGE_WORDS = """
 WITH RECURSIVE state AS (
     SELECT 0 AS round, word, pos, id FROM letters
@@ -33,17 +34,17 @@ WITH RECURSIVE state AS (
             SELECT word, pos, id, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
             FROM state WINDOW w AS (PARTITION BY word ORDER BY pos)
         ), lowest AS (
-            SELECT word, min({'id': m.id, 'pos': pos, 'next_pos': next_pos}) AS pair
+            SELECT word, min((m.id::BIGINT * 128 + pos) * 128 + next_pos) AS pair
             FROM pairs p JOIN merges m ON p.id = m.left_id AND p.next_id = m.right_id
             GROUP BY word
         )
-        SELECT round + 1, s.word, s.pos, CASE WHEN s.pos = pair.pos THEN pair.id ELSE s.id END
+        SELECT round + 1, s.word, s.pos, CASE WHEN s.pos = pair // 128 % 128 THEN (pair // 16384)::INT ELSE s.id END
         FROM state s JOIN lowest USING (word)
-        WHERE s.pos <> pair.next_pos
+        WHERE s.pos <> pair % 128
     )
 )
 SELECT word, list(id ORDER BY pos) AS ids
-FROM (SELECT * FROM state QUALIFY round = max(round) OVER (PARTITION BY word))
+FROM state SEMI JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round)
 GROUP BY word ORDER BY word
 """
 
