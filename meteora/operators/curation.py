@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteora.functions.calendar import is_time_of_day, time_of_day_seconds, year_of
-from meteora.session import ensure_checkpoint_dir
-from meteora.sources.sinks import overwrite_partitions, table_exists
+from meteora.session import drop_scratch, store
+from meteora.sources.sinks import finish_publishing, publish_partitions, table_exists
 
 CURATED_KEY = ["station", "obs_date", "obs_second"]
 
@@ -86,13 +86,12 @@ def upsert_curated(
 ) -> None:
     """Merge one delivery of raw readings into a curated table partitioned by year.
 
-    Only the years the delivery touches are read back, merged and rewritten
-    (dynamic partition overwrite).  The merged rows are checkpointed to the
-    shared checkpoint folder before the write, which cuts the lineage that
-    would otherwise read and overwrite the same files.  Re-running the same
-    delivery leaves the table unchanged.
+    Only the years the delivery touches are read back, merged and rewritten.
+    Re-running the same delivery leaves the table unchanged.  If a run stops
+    while it replaces years, the next one restores them first, so no rows are
+    lost.  The table must have one writer at a time.
     """
-    ensure_checkpoint_dir(spark)
+    finish_publishing(spark, table_dir, ["year"])
     if quarantine_dir is not None:
         bad = quarantine(delivery, measure)
         if batch_id is None:
@@ -101,13 +100,13 @@ def upsert_curated(
             # One folder per micro-batch: a replayed batch overwrites its own rows.
             bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={int(batch_id)}")
     fresh = latest_per_key(accepted(delivery, measure), measure).withColumn("year", year_of("obs_date"))
-    fresh = fresh.checkpoint(eager=True)
+    fresh, fresh_path = store(fresh, "delivery")
     years = [r["year"] for r in fresh.select("year").distinct().collect()]
-    if not years:
-        return
-    merged = fresh.drop("year")
-    if table_exists(spark, table_dir):
-        old = spark.read.parquet(table_dir).where(F.col("year").isin(years)).drop("year")
-        merged = merged.unionByName(old.select(*merged.columns))
-    merged = latest_per_key(merged, measure).withColumn("year", year_of("obs_date")).checkpoint(eager=True)
-    overwrite_partitions(merged, table_dir, ["year"])
+    if years:
+        merged = fresh.drop("year")
+        if table_exists(spark, table_dir):
+            old = spark.read.parquet(table_dir).where(F.col("year").isin(years)).drop("year")
+            merged = merged.unionByName(old.select(*merged.columns))
+        merged = latest_per_key(merged, measure).withColumn("year", year_of("obs_date"))
+        publish_partitions(merged, table_dir, ["year"])
+    drop_scratch(spark, fresh_path)
