@@ -17,8 +17,8 @@ from meteora.session import drop_scratch, store
 
 #: Byte sequences of this width are hashed to two to the power of ``BITS`` counts.
 WIDTH, BITS = 3, 15
-#: One row in this many must declare a language for it to be learned.
-LEAST_SHARE = 500
+#: Byte sequences in the texts that declare a language from which on it is learned, however large the table is.
+LEAST_SEQUENCES = 500
 #: Rows that the wider group counts for in a host's prior.
 STRENGTH = 10.0
 #: The language of texts that fit none better than bytes drawn at random.
@@ -42,27 +42,37 @@ def url_host(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def _sequence_counts(rows: DataFrame, languages: list[str]) -> np.ndarray:
-    """How often every hashed byte sequence occurs in the texts that declare each language."""
-    number = {name: i for i, name in enumerate(languages)}
+def _sequence_counts(rows: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Declared languages with enough text, and how often every hashed byte sequence occurs in the texts of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), 1 << BITS), dtype=np.int64)
+        total: dict[str, np.ndarray] = {}
         for names, texts in batches_of(batches, BATCH_BYTES):
-            own = np.array([number[n] for n in names.to_pylist()])
+            here, own = np.unique(names.to_pylist(), return_inverse=True)
+            counts = np.zeros((len(here), 1 << BITS), dtype=np.int64)
             for owner, codes in hashed([t.lower().encode() for t in texts], WIDTH, BITS):
-                total += np.bincount(own[owner] << BITS | codes, minlength=total.size).reshape(total.shape)
-        language, code = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(language), pa.array(code), pa.array(total[language, code])], ["language", "code", "n"]
-        )
-
-    known = rows.filter(F.col("declared").isin(languages) & F.col("text").isNotNull()).select("declared", "text")
-    counts = known.mapInArrow(run, "language bigint, code bigint, n bigint").groupBy("language", "code").agg(F.sum("n").alias("n"))
-    found = counts.toPandas()
+                counts += np.bincount(own[owner] << BITS | codes, minlength=counts.size).reshape(counts.shape)
+            for name, more in zip(here.tolist(), counts):
+                total[name] = total[name] + more if name in total else more.copy()
+        for name, counts in total.items():
+            code = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(code), pa.string()), pa.array(code), pa.array(counts[code])], ["declared", "code", "n"]
+            )
+
+    known = rows.filter(F.col("declared").isNotNull() & F.col("text").isNotNull()).select("declared", "text")
+    counts = known.mapInArrow(run, "declared string, code bigint, n bigint").groupBy("declared", "code").agg(F.sum("n").alias("n"))
+    found = counts.toArrow().combine_chunks()
+    codes, n = found["code"].to_numpy(), found["n"].to_numpy()
+    declared = pa.concat_arrays([pa.array([], found["declared"].type), *found["declared"].chunks]).dictionary_encode()
+    names, own = declared.dictionary.to_pylist(), declared.indices.to_numpy()
+    sizes = dict(zip(names, np.bincount(own, weights=n, minlength=len(names))))
+    languages = sorted(name for name in names if sizes[name] >= LEAST_SEQUENCES)
+    number = {name: i for i, name in enumerate(languages)}
+    row = np.array([number.get(name, -1) for name in names], dtype=int)[own]
     out = np.zeros((len(languages), 1 << BITS))
-    out[found["language"].to_numpy(int), found["code"].to_numpy(int)] = found["n"]
-    return out
+    out[row[row >= 0], codes[row >= 0]] = n[row >= 0]
+    return languages, out
 
 
 def _likelihoods(rows: DataFrame, weights: np.ndarray, languages: list[str]) -> DataFrame:
@@ -97,8 +107,8 @@ def identify_languages(rows: DataFrame) -> DataFrame:
 
     ``rows`` has ``id``, ``text``, ``declared`` (language by markup or metadata)
     and ``host``; any of them may be null.  Languages and their byte statistics
-    are learned from all texts with a declaration.  Four kinds of evidence are
-    multiplied:
+    are learned from all texts with a declaration; a language needs
+    ``LEAST_SEQUENCES`` byte sequences.  Four kinds of evidence are multiplied:
 
     * the likelihood of the text's byte sequences,
     * how often texts of a language declare what this one declares,
@@ -109,16 +119,16 @@ def identify_languages(rows: DataFrame) -> DataFrame:
 
     Returns ``id``, ``language`` and ``probability``.  Texts that random bytes
     would explain better get ``und``; null and empty texts are judged by their
-    origin.  Without any declared language all rows get ``und``.
+    origin.  A row that declares a language with too little text to learn keeps
+    it, as probable as declarations are right among the learned languages.  If no
+    language can be learned, nothing is judged: rows get what they declare, or
+    null, and the probability is null.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    declared = rows.filter("declared is not null").groupBy("declared").count()
-    languages = sorted(r["declared"] for r in declared.filter(F.col("count") * LEAST_SHARE >= total).collect())
+    languages, counts = _sequence_counts(rows)
     if not languages:
-        return rows.select("id", F.lit(UNKNOWN).alias("language"), F.lit(1.0).alias("probability"))
+        return rows.select("id", F.col("declared").alias("language"), F.lit(None).cast("double").alias("probability"))
     size = len(languages) + 1
-    counts = _sequence_counts(rows, languages)
     chance = (counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * (1 << BITS))
     weights = np.vstack([np.log(chance), np.full((1, 1 << BITS), -BITS * np.log(2))]).T.astype(np.float32)
     guessed = _likelihoods(rows, weights, languages)
@@ -130,7 +140,7 @@ def identify_languages(rows: DataFrame) -> DataFrame:
     seen, seen_path = store(guessed.withColumns(parts), "guesses")
     table = np.zeros((size, size))  # by first guess and declaration, the last one being none
     for guess, place, n in seen.groupBy("guess", "place").count().collect():
-        table[guess, place] = n
+        table[guess, -1 if place is None else place] += n
     paths = [seen_path]
     for key in ("suffix", "domain", "host"):
         values, path = _counts(seen, key, size)
@@ -142,6 +152,7 @@ def identify_languages(rows: DataFrame) -> DataFrame:
         of_language = table.sum(axis=1)
         share = (of_language + 1) / (of_language.sum() + size)
         by_declaration = np.log((table + 0.5) / (of_language[:, None] + 0.5 * size))
+        reliable = float(np.trace(table[:-1, :-1]) / max(1, table[:, :-1].sum()))
         for batch in batches:
             column = {n: batch.column(n) for n in batch.schema.names}
             n = len(batch)
@@ -162,10 +173,12 @@ def identify_languages(rows: DataFrame) -> DataFrame:
             fit = np.array(column["fit"].to_pylist(), dtype=float).reshape(n, size)
             score = fit + np.log(prior) + by_suffix + by_declaration[:, place].T
             odds = np.exp(score - score.max(axis=1, keepdims=True))
-            best = score.argmax(axis=1)
+            declared = column["declared"].to_pylist()
+            rare = np.array([p < 0 and d is not None for p, d in zip(place, declared)], dtype=bool)
+            language = [d if r else names[b] for d, r, b in zip(declared, rare, score.argmax(axis=1))]
+            probability = np.where(rare, reliable, 1 / odds.sum(axis=1))
             yield pa.RecordBatch.from_arrays(
-                [column["id"], pa.array([names[b] for b in best], pa.string()), pa.array(1 / odds.sum(axis=1))],
-                ["id", "language", "probability"],
+                [column["id"], pa.array(language, pa.string()), pa.array(probability)], ["id", "language", "probability"]
             )
 
     schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("language string, probability double")])

@@ -202,6 +202,18 @@ def test_languages(spark):
     assert language.identify_languages(table.limit(0)).count() == 0
 
 
+def test_rare_languages_are_learned_or_taken_from_the_declaration(spark):
+    english, greek = "the river and the green stone were there ", "το ποτάμι και η πράσινη πέτρα ήταν εκεί "
+    rows = [(i, english * 3, "en", "site.org") for i in range(1200)]
+    rows += [(2000, greek * 20, "el", "a.org"), (2001, greek * 5, None, "b.org"), (2002, "o rio e a pedra verde", "pt", "c.org")]
+    table = spark.createDataFrame(rows, "id int, text string, declared string, host string")
+    found = {r["id"]: r for r in language.identify_languages(table).collect()}
+    assert [found[i]["language"] for i in (0, 2000, 2001, 2002)] == ["en", "el", "el", "pt"]
+    assert 0.9 < found[2002]["probability"] <= 1
+    undeclared = language.identify_languages(table.withColumn("declared", F.lit(None).cast("string")))
+    assert {(r["language"], r["probability"]) for r in undeclared.collect()} == {(None, None)}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Labelled documents of the test tables as (text, quality, toxic), every third one held out."""
