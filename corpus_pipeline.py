@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns what it keeps, with the
 columns of ``documents``; the last one returns the token ids.  ``folder`` holds the
-side tables.  Rows without a ``doc_id`` can't be rejected and pass every filter.
+side tables.  Filters judge every row by itself, so ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -20,33 +20,49 @@ from meteora.session import drop_scratch, store
 from meteora.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones; the short list is written first, so its size is known."""
-    ids, _ = store(rejected.select("doc_id").distinct(), "rejected")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+#: Column with the number of a row within one stage.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, written once so that the numbers stay the same."""
+    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered", "zstd")[0]
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Numbered documents that are not among the rejected ones; the short list is written first, so its size is known."""
+    numbers, _ = store(rejected.select(ROW).distinct(), "rejected")
+    return rows.join(numbers, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity model, fitted on the labelled ones, finds toxic."""
-    scores = score(docs, toxicity_model(spark, folder, docs))
-    return _without(docs, scores.filter(F.col("score") >= TOXIC))
+    rows = _numbered(docs)
+    scores = score(rows, toxicity_model(spark, folder, docs), ROW)
+    return _without(rows, scores.filter(F.col("score") >= TOXIC))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text fits none of the corpus's languages; the source stands for the host."""
-    rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    found = identify_languages(rows)
-    return _without(docs, found.filter(F.col("language") == UNKNOWN).withColumnRenamed("id", "doc_id"))
+    rows = _numbered(docs)
+    found = identify_languages(
+        rows.select(F.col(ROW).alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    )
+    return _without(rows, found.filter(F.col("language") == UNKNOWN).withColumnRenamed("id", ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).filter("doc_id <> component_id"))
+    """Keep one document of each group of near-duplicates: the one with the smallest id, those without an id last."""
+    rows = _numbered(docs)
+    order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), ROW)
+    found = near_duplicates(rows.select(order.alias("place"), "text"), "place")
+    return _without(rows, found.filter("place <> component_id").select(f"place.{ROW}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, contained_items(docs, read_table(spark, folder, "benchmark")))
+    rows = _numbered(docs)
+    return _without(rows, contained_items(rows, read_table(spark, folder, "benchmark"), ROW))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meteora.llm import bpe, contamination, huffman, language, ordinal, quotes, simhash, tokenfile, toxicity, voronoi, warc
 from meteora.llm.components import connected_components
 
@@ -214,6 +215,22 @@ def test_rare_languages_are_learned_or_taken_from_the_declaration(spark):
     assert {(r["language"], r["probability"]) for r in undeclared.collect()} == {(None, None)}
 
 
+def test_pipeline_filters_judge_rows_without_ids_and_with_repeated_ones(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first()["text"]
+    same = prose(40, 300)
+    rows = [(1, same), (1, same), (None, same), (2, prose(41, 300)), (2, item), (None, item), (None, prose(42, 300))]
+    docs = spark.createDataFrame([(*r, "en", "a.org") for r in rows], "doc_id bigint, text string, lang string, source string")
+    texts = lambda found: sorted((r["doc_id"] or 0, r["text"]) for r in found.collect())
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, sf001)
+    assert once.columns == docs.columns
+    assert texts(once) == sorted([(1, same), (2, rows[3][1]), (2, item), (0, rows[6][1])])
+    clean = corpus_pipeline.drop_contaminated(spark, docs, sf001)
+    assert texts(clean) == sorted((i or 0, t) for i, t in rows if t != item)
+    # Made-up noise without an id.
+    noisy = docs.union(spark.createDataFrame([(None, "\x01\x02ȀȁȂ☃☄★☆♔" * 30, None, None)], docs.schema))
+    assert texts(corpus_pipeline.drop_unknown_languages(spark, noisy, sf001)) == texts(docs)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Labelled documents of the test tables as (text, quality, toxic), every third one held out."""
