@@ -68,13 +68,14 @@ def _summaries(rows: DataFrame, cells: int) -> np.ndarray:
     return out
 
 
-def needed_cells(pivots: np.ndarray, data: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int]]:
+def needed_cells(pivots: np.ndarray, data: np.ndarray, queries: np.ndarray, k: int, most: int = 1) -> list[tuple[int, int]]:
     """Pairs of query group and data cell that may hold one of the ``k`` best of some query.
 
     For a query q of group g and a vector x of cell c, q.x lies within
     r_g |p_c| + |q| r_c of the pivots' product.  The cells with the best lower
-    bounds that hold k + 1 vectors (a query doesn't meet itself) give a score that
+    bounds that hold k + 1 ids (a query doesn't meet itself) give a score that
     all queries of the group reach; cells whose upper bound is below it are not needed.
+    An id has at most ``most`` vectors, so more than k * ``most`` vectors hold k + 1 ids.
     """
     p = pivots.astype(np.float64)
     middle = p @ p.T
@@ -84,14 +85,14 @@ def needed_cells(pivots: np.ndarray, data: np.ndarray, queries: np.ndarray, k: i
     for group in np.flatnonzero(queries[:, 0]):
         low, high = middle[group] - slack[group], middle[group] + slack[group]
         order = full[np.argsort(-low[full])]
-        enough = np.flatnonzero(np.cumsum(data[order, 0]) > k)
+        enough = np.flatnonzero(np.cumsum(data[order, 0]) > k * most)
         reached = low[order[enough[0]]] if len(enough) else -np.inf
         pairs += [(int(group), int(cell)) for cell in full if high[cell] >= reached - 1]  # 1: for rounding
     return pairs
 
 
 def _best(left: pa.Table, right: pa.Table, k: int, names: list[str], schema: pa.Schema) -> pa.Table:
-    """The ``k`` best vectors of a block for each query of another, ties to the smaller id."""
+    """The ``k`` best ids of a block for each query of another, each with its best vector, ties to the smaller id."""
     if not len(left) or not len(right):
         return schema.empty_table()
     left = left.sort_by("id")
@@ -103,9 +104,11 @@ def _best(left: pa.Table, right: pa.Table, k: int, names: list[str], schema: pa.
     order = np.argsort(-scores, axis=1, kind="stable")
     rows, columns = [], []
     for i, best in enumerate(order):
-        kept = [j for j in best[: k + 1] if ids[j] != own[i]][:k]
-        if len(kept) < k:  # an id may be repeated
-            kept = [j for j in best if ids[j] != own[i]][:k]
+        first: dict = {}
+        for j in best:
+            if ids[j] != own[i] and first.setdefault(ids[j], j) == j and len(first) == k:
+                break
+        kept = list(first.values())
         rows += [i] * len(kept)
         columns += kept
     rows, columns = np.array(rows, dtype=np.int64), np.array(columns, dtype=np.int64)
@@ -119,7 +122,8 @@ def top_inner_products(
 
     ``is_query`` is an SQL condition on ``id``.  Returns ``query_id``, ``rank``
     (from 1), ``id_col`` and ``score``; ties go to the smaller id and a query never
-    finds its own id.  Queries and vectors are grouped by their nearest pivot.
+    finds its own id.  Repeated rows count once, and an id with several vectors has
+    the highest of their scores.  Queries and vectors are grouped by their nearest pivot.
     Bounds from the groups' summaries tell which cells each query group must
     meet, and only to those are vectors copied.  Large cells and query groups are
     dealt out in blocks, so no group of rows grows with the table.
@@ -133,12 +137,13 @@ def top_inner_products(
     if not sample:
         return spark.createDataFrame([], result).select("query_id", F.lit(1).alias("rank"), id_col, "score")
     pivots = np.unique(np.array([r["vector"] for r in sample], dtype=np.int64), axis=0)
-    data, data_path = store(_in_cells(rows, pivots), "cells")
+    data, data_path = store(_in_cells(rows.distinct(), pivots), "cells")
     queries = data.filter(is_query)
     sizes, asked = _summaries(data, len(pivots)), _summaries(queries, len(pivots))
+    most = data.filter("id is not null").groupBy("id").count().agg(F.max("count")).first()[0] or 1
     blocks = lambda n, size: int(-(-n // size))
     needs = spark.createDataFrame(
-        [(g, c, blocks(asked[g, 0], QUERY_BLOCK), blocks(sizes[c, 0], DATA_BLOCK)) for g, c in needed_cells(pivots, sizes, asked, k)],
+        [(g, c, blocks(asked[g, 0], QUERY_BLOCK), blocks(sizes[c, 0], DATA_BLOCK)) for g, c in needed_cells(pivots, sizes, asked, k, most)],
         "query_group bigint, data_cell bigint, query_blocks int, data_blocks int",
     )
     key = ["query_group", "query_block", "data_cell", "data_block"]
@@ -159,7 +164,7 @@ def top_inner_products(
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
     ranked, _ = store(
-        found.distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k), "best"
+        found.groupBy("query_id", id_col).agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k), "best"
     )
     drop_scratch(spark, data_path)
     return ranked.select("query_id", "rank", id_col, "score")

@@ -156,6 +156,14 @@ def test_exact_search_with_ties_copies_and_bad_vectors(spark):
     assert voronoi.top_inner_products(table.limit(0), "id % 10 = 0", k=3).count() == 0
 
 
+def test_exact_search_counts_repeated_rows_once(spark):
+    vectors = [(i, [float(i), 1.0]) for i in range(20)]
+    rows = vectors + [vectors[19]] * 10 + [(18, [30.0, 1.0]), (18, [29.0, 1.0])]
+    found = voronoi.top_inner_products(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "id = 1", k=3)
+    unit = 256 * 256
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 18, 31 * unit), (1, 2, 19, 20 * unit), (1, 3, 17, 18 * unit)]
+
+
 def test_contained_items(spark):
     item, short = prose(20, 40), "just three words"
     cut = " ".join(item.split()[:36])
