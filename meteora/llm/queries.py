@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from meteora.llm.bpe import token_digests
 from meteora.llm.contamination import contained_items
 from meteora.llm.language import page_languages
+from meteora.llm.merkle import build_manifest, prove_leaves, row_digest
 from meteora.llm.simhash import near_duplicates
 from meteora.llm.tokenfile import read_token_files, write_token_files
 from meteora.llm.toxicity import ToxicityModel, score, train
@@ -92,3 +94,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with the share of each item found."""
     return contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document; a fifth of them are checked with their capitals turned into small letters."""
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, row_digest(["doc_id", "source", "lang", "n_chars", small]))
+    manifest = build_manifest(
+        read_table(spark, folder, "documents"), "source", "doc_id", ["doc_id", "source", "lang", "n_chars", "text"],
+        doc_id=F.col("doc_id"), altered=altered,
+    )
+    return prove_leaves(manifest, manifest.leaves, claim="altered", keep="doc_id")
