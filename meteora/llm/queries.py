@@ -12,6 +12,7 @@ from meteora.llm.bpe import token_digests
 from meteora.llm.contamination import contained_items
 from meteora.llm.language import page_languages
 from meteora.llm.merkle import build_manifest, prove_leaves, row_digest
+from meteora.llm.phrases import collocations
 from meteora.llm.simhash import near_duplicates
 from meteora.llm.tokenfile import read_token_files, write_token_files
 from meteora.llm.toxicity import ToxicityModel, score, train
@@ -105,3 +106,8 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
         doc_id=F.col("doc_id"), altered=altered,
     )
     return prove_leaves(manifest, manifest.leaves, claim="altered", keep="doc_id")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language of the documents."""
+    return collocations(read_table(spark, folder, "documents"))
