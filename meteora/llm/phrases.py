@@ -26,7 +26,11 @@ NO_LANGUAGE = "und"
 #: Bits of the filter that tells tasks which phrases are frequent; its size is the same for every corpus.
 FILTER_BITS = 26
 #: Words of neighbouring documents that are counted together in a task.
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 1_000_000
+#: Places that are joined at a time, so that they stay in the processor's cache.
+CHUNK = 1 << 14
+#: Different words that a task remembers.
+WORDS_HELD = 200_000
 #: Parts of a language's phrases that are ranked apart before the best of all are.
 RANKED_APART = 64
 
@@ -42,18 +46,24 @@ def words_and_ends(text: str) -> list[bytes]:
 def _count_words(docs: DataFrame) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of every word."""
 
+    def rows_of(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            found.pop(b"", None)
+            found.pop(b"\xff", None)
+            words = pa.array(list(found), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(found), pa.string()), words, pa.array(found.values(), pa.int64())], ["lang", "phrase", "n"]
+            )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = {}
         for langs, texts in batches_of(batches, BATCH_BYTES):
-            counts: dict[str, Counter] = {}
             for lang, text in zip(langs.to_pylist(), texts):
                 counts.setdefault(lang, Counter()).update(words_and_ends(text or ""))
-            for lang, found in counts.items():
-                found.pop(b"", None)
-                found.pop(b"\xff", None)
-                words = pa.array(list(found), pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found), pa.string()), words, pa.array(found.values(), pa.int64())], ["lang", "phrase", "n"]
-                )
+            if sum(map(len, counts.values())) > WORDS_HELD:
+                yield from rows_of(counts)
+                counts = {}
+        yield from rows_of(counts)
 
     rows = docs.mapInArrow(run, "lang string, phrase string, n bigint")
     return rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -70,8 +80,12 @@ class Frequent:
 
     def keep(self, numbers: np.ndarray) -> np.ndarray:
         """The numbers with zero in place of those that can't be frequent."""
-        bit = numbers >> np.uint64(64 - FILTER_BITS)
-        return numbers * (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+        kept = np.empty_like(numbers)
+        for start in range(0, len(numbers), CHUNK):
+            part = numbers[start : start + CHUNK]
+            bit = part >> np.uint64(64 - FILTER_BITS)
+            kept[start : start + CHUNK] = part * (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+        return kept
 
 
 def _places_of_words(docs: DataFrame, frequent: Frequent) -> DataFrame:
@@ -90,7 +104,7 @@ def _places_of_words(docs: DataFrame, frequent: Frequent) -> DataFrame:
                 places = np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words))
                 rows.append(np.append(frequent.keep(places), np.uint64(0)).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["places"])
-            if sum(map(len, known.values())) > 500_000:
+            if sum(map(len, known.values())) > WORDS_HELD:
                 known = {}
 
     return docs.mapInArrow(run, "places binary")
@@ -105,10 +119,19 @@ def _numbers(column: pa.Array) -> np.ndarray:
 
 def _joined(places: np.ndarray) -> np.ndarray:
     """Numbers of the phrases one word longer: each place joined with the next one of its piece."""
-    after = np.append(places[1:], np.uint64(0))
-    mixed = places * np.uint64(0x9E3779B97F4A7C15) + (after >> np.uint64(31) | after << np.uint64(33)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x165667B19E3779F9)
-    return (mixed ^ mixed >> np.uint64(29)) * ((places != 0) & (after != 0))
+    found = np.zeros_like(places)
+    for start in range(0, len(places) - 1, CHUNK):
+        left, right = places[start : start + CHUNK], places[start + 1 : start + CHUNK + 1]
+        left = left[: len(right)]
+        mixed = (right >> np.uint64(31)) + (right << np.uint64(33))
+        mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
+        mixed += left * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= np.uint64(0x165667B19E3779F9)
+        mixed ^= mixed >> np.uint64(29)
+        mixed *= (left != 0) & (right != 0)
+        found[start : start + len(right)] = mixed
+    return found
 
 
 def _count_joined(relation: DataFrame) -> DataFrame:
@@ -118,9 +141,11 @@ def _count_joined(relation: DataFrame) -> DataFrame:
         places = np.concatenate(blocks)
         ids = _joined(places)
         at = np.flatnonzero(ids)
-        ids, first, counts = np.unique(ids[at], return_index=True, return_counts=True)
-        left = at[first]
-        columns = [pa.array(c.view(np.int64)) for c in (ids, places[left], places[left + 1])]
+        at = at[np.argsort(ids[at])]
+        ids = ids[at]
+        first = np.flatnonzero(np.diff(ids, prepend=np.uint64(0)))
+        counts = np.diff(first, append=len(ids))
+        columns = [pa.array(c.view(np.int64)) for c in (ids[first], places[at[first]], places[at[first] + 1])]
         return pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], ["id", "left", "right", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
