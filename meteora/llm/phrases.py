@@ -25,8 +25,8 @@ from meteora.session import drop_scratch, store
 NO_LANGUAGE = "und"
 #: Bits of the filter that tells tasks which phrases are frequent; its size is the same for every corpus.
 FILTER_BITS = 26
-#: Words of neighbouring documents that are counted together in a task.
-WORDS_AT_ONCE = 1_000_000
+#: Places of phrases that are counted together in a task.
+PHRASES_AT_ONCE = 2_000_000
 #: Places that are joined at a time, so that they stay in the processor's cache.
 CHUNK = 1 << 14
 #: Different words that a task remembers.
@@ -135,31 +135,46 @@ def _joined(places: np.ndarray) -> np.ndarray:
 
 
 def _count_joined(relation: DataFrame) -> DataFrame:
-    """``id``, ``left``, ``right`` (its first and last words but one) and ``n`` of every phrase one word longer."""
+    """``id`` and ``n`` of every phrase one word longer."""
 
     def count(blocks: list[np.ndarray]) -> pa.RecordBatch:
-        places = np.concatenate(blocks)
-        ids = _joined(places)
-        at = np.flatnonzero(ids)
-        at = at[np.argsort(ids[at])]
-        ids = ids[at]
+        ids = np.concatenate(blocks) if blocks else np.zeros(0, np.uint64)
+        blocks.clear()
+        ids.sort()
         first = np.flatnonzero(np.diff(ids, prepend=np.uint64(0)))
-        counts = np.diff(first, append=len(ids))
-        columns = [pa.array(c.view(np.int64)) for c in (ids[first], places[at[first]], places[at[first] + 1])]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], ["id", "left", "right", "n"])
+        columns = [pa.array(ids[first].view(np.int64)), pa.array(np.diff(first, append=len(ids)), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["id", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, held = [np.zeros(1, np.uint64)], 0
+        blocks: list[np.ndarray] = []
         for batch in batches:
-            blocks.append(_numbers(batch.column(0)).copy())
-            held += len(blocks[-1])
-            if held > WORDS_AT_ONCE:
+            ids = _joined(_numbers(batch.column(0)))
+            blocks.append(ids[ids != 0])
+            if sum(map(len, blocks)) > PHRASES_AT_ONCE:
                 yield count(blocks)
-                blocks, held = [np.zeros(1, np.uint64)], 0
         yield count(blocks)
 
-    rows = relation.mapInArrow(run, "id bigint, left bigint, right bigint, n bigint")
-    return rows.groupBy("id", "left", "right").agg(F.sum("n").alias("n"))
+    return relation.mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def _parts(relation: DataFrame, frequent: Frequent) -> DataFrame:
+    """``id``, ``left`` and ``right`` of the frequent phrases one word longer: the phrases without its last and its first word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, np.uint64)
+        for batch in batches:
+            places = _numbers(batch.column(0))
+            ids = frequent.keep(_joined(places))
+            at = np.flatnonzero(ids)
+            at = at[~np.isin(ids[at], known)]
+            new, first = np.unique(ids[at], return_index=True)
+            known = np.append(known, new) if len(known) < WORDS_HELD else new
+            at = at[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c.view(np.int64)) for c in (new, places[at], places[at + 1])], ["id", "left", "right"]
+            )
+
+    return relation.mapInArrow(run, "id bigint, left bigint, right bigint").distinct()
 
 
 def _extend(relation: DataFrame, frequent: Frequent) -> DataFrame:
@@ -202,12 +217,14 @@ def frequent_phrases(
         # Phrases that only passed the filter have no row in the last level, so these joins drop what holds them.
         left = level.select(F.col("id").alias("left"), "lang", F.substring_index("phrase", " ", 1).alias("_first"))
         right = level.select(F.col("id").alias("right"), F.col("phrase").alias("_rest"))
-        longer = _count_joined(relation).filter(F.col("n") >= least).join(left, "left").join(right, "right")
+        counts, _ = store(_count_joined(relation).filter(F.col("n") >= least), "phrase-counts")
+        frequent = Frequent(counts)
+        longer = counts.join(_parts(relation, frequent), "id").join(left, "left").join(right, "right")
         level, _ = store(longer.select("lang", F.concat_ws(" ", "_first", "_rest").alias("phrase"), "n", "id"), "phrases")
         found = found.unionByName(level.withColumn("words", F.lit(words)))
         if words < longest:
             shorter = path
-            relation, path = store(_extend(relation, Frequent(level)), "places", "zstd")
+            relation, path = store(_extend(relation, frequent), "places", "zstd")
             drop_scratch(spark, shorter)
     drop_scratch(spark, path)
     return found.select("lang", "phrase", "words", "n"), totals

@@ -38,7 +38,7 @@ def expected(rows, longest, least, best):
 
 
 def test_collocations_equal_a_plain_count(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 300)
+    monkeypatch.setattr(phrases, "PHRASES_AT_ONCE", 300)
     draw = random.Random(6)
     words = ["New", "york", "city", "ÉTÉ", "a", "a", "x\x1cy", "日本", "of"]
     rows = []
