@@ -13,6 +13,7 @@ from meteora.llm.contamination import contained_items
 from meteora.llm.language import page_languages
 from meteora.llm.merkle import build_manifest, prove_leaves, row_digest
 from meteora.llm.phrases import collocations
+from meteora.llm.repeats import remove_repeats
 from meteora.llm.simhash import near_duplicates
 from meteora.llm.tokenfile import read_token_files, write_token_files
 from meteora.llm.toxicity import ToxicityModel, score, train
@@ -111,3 +112,9 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two to five words in each language of the documents."""
     return collocations(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many lie in passages of 35 words that repeat, and a digest of the others."""
+    found = remove_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
