@@ -237,8 +237,9 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     numbered, path = store(numbered, "numbered", "zstd")
     texts = numbered.select("row", "text")
+    # What is joined to the texts grows with the corpus, so it is never broadcast.
     lonely, lonely_path = store(_single(_symbol_places(texts, width), "name"), "single-symbols")
-    open_windows = _open_windows(texts.join(lonely, "row", "left").select("row", "text", "places"), width)
+    open_windows = _open_windows(texts.join(lonely.hint("merge"), "row", "left").select("row", "text", "places"), width)
     open_windows, windows_path = store(open_windows, "open-windows", "zstd")
     drop_scratch(spark, lonely_path)
     single = _single(_spread(open_windows), "hash")
@@ -260,5 +261,5 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, [id_col, "n_words", "n_removed", "kept"])
 
-    joined = numbered.join(spans, "row", "left").select("id", "text", "spans")
+    joined = numbered.join(spans.hint("merge"), "row", "left").select("id", "text", "spans")
     return joined.mapInArrow(cut, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_words bigint, n_removed bigint, kept string")
