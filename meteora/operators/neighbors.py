@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteora.functions.vectors import DIMS, feature_names, unroll
+from meteora.operators.metric_search import nearest_of_any_length, usable
 from meteora.operators.spatial import k_nearest, pairs_within
+from meteora.operators.training import linear_fold_errors, train_folds
 
 POINT_COLS = feature_names(DIMS, "f")
 QUERY_COLS = feature_names(DIMS, "q")
@@ -55,6 +57,21 @@ def knn_classify(points: DataFrame, queries: DataFrame, k: int = 3) -> DataFrame
     return majority_vote(nearest_neighbors(points, queries, k))
 
 
+def complete_labels(points: DataFrame, k: int = 3) -> DataFrame:
+    """Label unlabelled points by the k nearest labelled ones of the same length: id, label, source, votes.
+
+    ``source`` is ``given``, ``predicted``, or ``none`` where the features are no usable
+    vector or no labelled one has their length.  Predicted labels never count as
+    neighbours.  Ids must be unique.
+    """
+    known = points.filter(F.col("label").isNotNull())
+    asked = points.filter(F.col("label").isNull() & usable()).select(F.col("id").alias("query_id"), "features")
+    votes = majority_vote(nearest_of_any_length(known, asked, k)).withColumnRenamed("query_id", "id")
+    source = F.when(F.col("label").isNotNull(), "given").when(F.col("prediction").isNotNull(), "predicted").otherwise("none")
+    joined = points.select("id", "label").join(votes, "id", "left")
+    return joined.select("id", F.coalesce("label", "prediction").alias("label"), source.alias("source"), "votes")
+
+
 def radius_neighbors(points: DataFrame, queries: DataFrame, radius: float = 2.0) -> DataFrame:
     """Every point within the radius (inclusive) of every query: query_id, id, label, distance."""
     pairs = pairs_within(queries, points, QUERY_COLS, POINT_COLS, radius)
@@ -131,3 +148,18 @@ def holdout_accuracy(points: DataFrame, test_flag: str = "is_test", neighbours:
         F.sum(F.when(is_test, 1).otherwise(0)).cast("long").alias("n_test"),
         F.avg(F.when(is_test, correct)).alias("accuracy"),
     )
+
+
+def compare_classifiers(folded: DataFrame, neighbours: int = 3, radius: float = 2.0, k: int = 2) -> DataFrame:
+    """Cross-validate four classifiers on the same folds: classifier, mean_error, rank (1 is best).
+
+    Points carry ``fold`` and a label of 0 or 1.  Errors are compared after rounding to
+    nine decimals; ties go by name.
+    """
+    linear = {name: linear_fold_errors(folded, POINT_COLS, weights) for name, weights in train_folds(folded, POINT_COLS, k).items()}
+    means = [(name, sum(errors) / len(errors)) for name, errors in linear.items() if errors]
+    for name, table in (("knn", cross_validate_knn(folded, neighbours, k)), ("radius", cross_validate_radius(folded, radius, k))):
+        means += [(name, row["mean_error"]) for row in table.select("mean_error").limit(1).collect()]
+    means.sort(key=lambda m: (round(m[1], 9), m[0]))
+    rows = [(name, error, rank) for rank, (name, error) in enumerate(means, 1)]
+    return folded.sparkSession.createDataFrame(rows, "classifier string, mean_error double, rank int")

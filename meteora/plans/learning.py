@@ -265,3 +265,29 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled point in part 0 (weight 0.8) or part 1 (weight 0.2), seed 1."""
     pts = read_table(spark, data_dir, "labelled_points")
     return sampling.random_split(pts, (0.8, 0.2), SEED, "id").select("id", "part")
+
+
+def complete_point_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point with its label, or with that of most of its 3 nearest labelled points."""
+    return neighbors.complete_labels(read_table(spark, data_dir, "labelled_points"), K_NEIGHBOURS)
+
+
+COMPLETE_POINT_LABELS_SQL = """
+WITH usable AS (
+  SELECT * FROM labelled_points
+  WHERE len(features) > 0 AND list_count(features) = len(features) AND len(list_filter(features, lambda x: NOT isfinite(x))) = 0),
+pairs AS (
+  SELECT q.id, p.label, row_number() OVER (PARTITION BY q.id ORDER BY
+           sqrt(list_sum(list_transform(range(1, len(q.features) + 1), lambda i: (q.features[i] - p.features[i]) ** 2))), p.id) AS r
+  FROM usable q JOIN usable p ON len(q.features) = len(p.features) AND q.label IS NULL AND p.label IS NOT NULL),
+votes AS (SELECT id, label, count(*) AS votes FROM pairs WHERE r <= 3 GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY votes DESC, label) AS r FROM votes)
+SELECT p.id, coalesce(p.label, b.label) AS label,
+       CASE WHEN p.label IS NOT NULL THEN 'given' WHEN b.label IS NOT NULL THEN 'predicted' ELSE 'none' END AS source, b.votes
+FROM labelled_points p LEFT JOIN best b ON b.id = p.id AND b.r = 1
+"""
+
+
+def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest neighbours, radius, logistic regression and perceptron, ranked by their error on two folds."""
+    return neighbors.compare_classifiers(_folded(spark, data_dir), K_NEIGHBOURS, RADIUS, FOLDS)
