@@ -260,3 +260,22 @@ def warm_wet_stations(
     )
     wet = filter_band(wettest, "max_daily_precipitation", *rain_band)
     return wet.join(warm, "station", "inner").select("station", "max_temperature", "max_daily_precipitation")
+
+
+def regional_anomalies(temps: DataFrame, region_stations: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """How far each region's months were from normal: region, year_month, n_stations, anomaly.
+
+    ``temps`` are curated readings.  A station's month is the mean of its daily
+    midranges, its normal the mean of that calendar month over the reference years.
+    A region's anomaly is the mean over its stations that have one.
+    """
+    midrange = (F.col("min_temperature") + F.col("max_temperature")) / 2
+    months = daily_extremes(temps).groupBy("station", month_start("obs_date").alias("m")).agg(F.avg(midrange).alias("mean"))
+    reference = F.when(year_of("m").between(first_year, last_year), F.col("mean"))
+    # A station has at most one row a month, so its whole calendar month fits one window.
+    normal = F.avg(reference).over(Window.partitionBy("station", F.month("m")))
+    anomalies = months.withColumn("anomaly", F.col("mean") - normal).where(F.col("anomaly").isNotNull())
+    members = region_stations.select("region", "station").distinct()
+    by_region = anomalies.join(members, "station").groupBy("region", "m")
+    found = by_region.agg(F.count(F.lit(1)).alias("n_stations"), F.round(F.avg("anomaly"), 9).alias("anomaly"))
+    return found.select("region", year_month_text("m").alias("year_month"), "n_stations", "anomaly")

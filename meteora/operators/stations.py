@@ -67,3 +67,37 @@ def nearest_other(stations: DataFrame, radius_km: float = EARTH_RADIUS_KM) -> Da
     )
     out = best.select(F.col("query_id").alias("station"), F.col("b.id").alias("nearest_station"), F.col("b.km").alias("distance_km"))
     return stations.select("station").join(out, "station", "left")
+
+
+def register_audit(stations: DataFrame, regions: DataFrame, temps: DataFrame, precip: DataFrame, notes: DataFrame) -> DataFrame:
+    """One row for each station id in any of the tables, with its counts in all of them.
+
+    Columns: station, registered, n_regions, n_temperature, n_precipitation, n_notes,
+    first_date and last_date of its readings, and n_outside: readings outside the
+    operating period, null for a station that is not registered.  Each table is
+    reduced to a row for each station (and day) before anything is joined.
+    """
+    days = None
+    for column, table in (("n_temperature", temps), ("n_precipitation", precip)):
+        counts = [(F.count(F.lit(1)) if column == c else F.lit(0).cast("bigint")).alias(c) for c in ("n_temperature", "n_precipitation")]
+        found = table.groupBy("station", "obs_date").agg(*counts)
+        days = found if days is None else days.unionByName(found)
+    periods = stations.select("station", F.to_date("active_from").alias("_from"), F.to_date("active_to").alias("_to"))
+    outside = (F.col("obs_date") < F.col("_from")) | (F.col("obs_date") > F.col("_to"))
+    n = F.col("n_temperature") + F.col("n_precipitation")
+    readings = days.join(periods, "station", "left").groupBy("station").agg(
+        F.sum("n_temperature").alias("n_temperature"), F.sum("n_precipitation").alias("n_precipitation"),
+        F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"),
+        F.sum(F.when(outside, n).otherwise(0)).alias("_outside"),
+    )
+    listed = regions.select("station", "region").distinct().groupBy("station").agg(F.count(F.lit(1)).alias("n_regions"))
+    written = notes.groupBy("station").agg(F.count(F.lit(1)).alias("n_notes"))
+    every = stations.select("station", F.lit(True).alias("registered"))
+    for table in (listed, readings, written):
+        every = every.join(table, "station", "full")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return every.select(
+        "station", F.coalesce("registered", F.lit(False)).alias("registered"), count("n_regions"),
+        count("n_temperature"), count("n_precipitation"), count("n_notes"), "first_date", "last_date",
+        F.when(F.col("registered"), F.coalesce("_outside", F.lit(0))).cast("bigint").alias("n_outside"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteora.operators import climate, curation
+from meteora.operators import climate, curation, stations
 from meteora.operators.joins import attach_coordinates, region_members
 from meteora.sources.tables import read_table
 
@@ -368,3 +368,46 @@ def curate_precipitation_readings(spark: SparkSession, data_dir: str) -> DataFra
 
 CURATE_PRECIPITATION_READINGS_SQL = _curated_sql("precipitation_readings", "precipitation")
 
+
+#: Years whose mean is the normal that months are compared with.
+REFERENCE_YEARS = (1961, 1990)
+
+
+def regional_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's months against the normal of 1961 to 1990, from raw deliveries."""
+    curated = curation.curate(_temps(spark, data_dir), "temperature")
+    return climate.regional_anomalies(curated, read_table(spark, data_dir, "region_stations"), *REFERENCE_YEARS)
+
+
+REGIONAL_TEMPERATURE_ANOMALIES_SQL = f"""
+WITH d AS (SELECT station, obs_date, (min(temperature) + max(temperature)) / 2 AS mid FROM ({CURATE_TEMPERATURE_READINGS_SQL}) GROUP BY ALL),
+m AS (SELECT station, year(obs_date) AS y, month(obs_date) AS mo, avg(mid) AS mean FROM d GROUP BY ALL),
+n AS (SELECT station, mo, avg(mean) AS normal FROM m WHERE y BETWEEN 1961 AND 1990 GROUP BY ALL)
+SELECT r.region, printf('%04d-%02d', m.y, m.mo) AS year_month, count(*) AS n_stations, round(avg(m.mean - n.normal), 9) AS anomaly
+FROM m JOIN n USING (station, mo) JOIN (SELECT DISTINCT region, station FROM region_stations) r USING (station) GROUP BY ALL
+"""
+
+
+def station_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station id in any table, with what the register and the data say about it."""
+    names = ("weather_stations", "region_stations", "temperature_readings", "precipitation_readings", "station_notes")
+    return stations.register_audit(*(read_table(spark, data_dir, name) for name in names))
+
+
+STATION_REGISTER_AUDIT_SQL = """
+WITH t AS (SELECT station, count(*) AS n FROM temperature_readings GROUP BY 1),
+p AS (SELECT station, count(*) AS n FROM precipitation_readings GROUP BY 1),
+o AS (SELECT station, count(*) AS n FROM station_notes GROUP BY 1),
+g AS (SELECT station, count(DISTINCT region) AS n FROM region_stations GROUP BY 1),
+b AS (SELECT station, obs_date FROM temperature_readings UNION ALL SELECT station, obs_date FROM precipitation_readings),
+r AS (SELECT b.station, min(obs_date) AS lo, max(obs_date) AS hi,
+             count(*) FILTER (WHERE obs_date < active_from::DATE OR obs_date > active_to::DATE) AS n
+      FROM b LEFT JOIN weather_stations w ON b.station = w.station GROUP BY 1),
+s AS (SELECT station FROM weather_stations UNION SELECT station FROM region_stations UNION SELECT station FROM b
+      UNION SELECT station FROM station_notes)
+SELECT s.station, w.station IS NOT NULL AS registered, coalesce(g.n, 0) AS n_regions, coalesce(t.n, 0) AS n_temperature,
+       coalesce(p.n, 0) AS n_precipitation, coalesce(o.n, 0) AS n_notes, r.lo AS first_date, r.hi AS last_date,
+       CASE WHEN w.station IS NOT NULL THEN coalesce(r.n, 0) END AS n_outside
+FROM s LEFT JOIN weather_stations w USING (station) LEFT JOIN g USING (station) LEFT JOIN t USING (station)
+LEFT JOIN p USING (station) LEFT JOIN o USING (station) LEFT JOIN r USING (station)
+"""
