@@ -48,16 +48,28 @@ def seconds_to_text(s: int) -> str:
     return f"{s // 3600:02d}:{s % 3600 // 60:02d}:{s % 60:02d}"
 
 
+def timed(temps: DataFrame) -> DataFrame:
+    """Readings with a value and a well-formed time, as station, obs_date, obs_second and temperature.
+
+    Takes tables with ``obs_time`` as text as well as what the text readers return,
+    which holds ``obs_second``.
+    """
+    known = temps.where(F.col("temperature").isNotNull())
+    if "obs_second" not in temps.columns:
+        known = known.where(is_time_of_day("obs_time")).withColumn("obs_second", time_of_day_seconds("obs_time"))
+    return known.select("station", "obs_date", "obs_second", "temperature")
+
+
 def history(temps: DataFrame, date: dt.date, h_days: float | None = None) -> DataFrame:
     """Readings strictly before the target date with a value and a well-formed time.
 
     ``h_days`` leaves out days so long before the date that a day kernel of this
     bandwidth is exactly zero.  Use it where the kernels are multiplied.
     """
-    wanted = (F.col("obs_date") < F.lit(date)) & F.col("temperature").isNotNull() & is_time_of_day("obs_time")
+    wanted = F.col("obs_date") < F.lit(date)
     if h_days is not None and (days := math.ceil(kernel_cutoff(h_days))) < date.toordinal():
         wanted &= F.col("obs_date") >= F.lit(date - dt.timedelta(days=days))
-    return temps.where(wanted).select("station", "obs_date", time_of_day_seconds("obs_time").alias("obs_second"), "temperature")
+    return timed(temps.where(wanted))
 
 
 def station_kernel(stations: DataFrame, lat: float, lon: float, h_km: float, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
@@ -227,10 +239,8 @@ def forecast_backtest(
     per_source = hist.groupBy(F.col("station").alias("source"), F.col("obs_second").alias("src_second")).agg(
         F.sum(kd * F.col("temperature")).alias("a"), F.sum(kd).alias("b")
     )
-    day = temps.where(
-        (F.col("obs_date") == F.lit(date)) & F.col("temperature").isNotNull() & is_time_of_day("obs_time")
-    ).join(known, "station", "left_semi")
-    targets = day.select("station", time_of_day_seconds("obs_time").alias("obs_second"), F.col("temperature").alias("observed"))
+    day = timed(temps.where(F.col("obs_date") == F.lit(date))).join(known, "station", "left_semi")
+    targets = day.select("station", "obs_second", F.col("temperature").alias("observed"))
     # Target times of day are bounded by the 86,400 seconds of a day (24 for hourly
     # readings), so they travel as literals and each per-source sum gets every one.
     seconds = sorted(r[0] for r in targets.select("obs_second").distinct().collect())
@@ -250,4 +260,3 @@ def forecast_backtest(
     return out.select("station", "obs_second", "observed", fc.alias("forecast")).withColumn(
         "error", F.col("forecast") - F.col("observed")
     )
-

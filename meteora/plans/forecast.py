@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteora.operators import forecast, stations
+from meteora.operators import bandwidths, forecast, stations
 from meteora.sources.tables import read_table
 
 TARGET_LAT, TARGET_LON = 58.4274, 14.826
@@ -21,6 +21,11 @@ TIMES = forecast.forecast_times()
 PAIR_RADIUS_KM = 50.0
 
 
+#: Candidate bandwidths, and the month whose readings they have to forecast.
+H_KM_TRIED, H_DAYS_TRIED, H_HOURS_TRIED = [100.0, 200.0, 400.0, 800.0], [7.0, 15.0, 30.0], [1.0, 2.0, 3.0]
+TRIED_FROM, TRIED_TO = dt.date(2013, 7, 1), dt.date(2013, 7, 31)
+
+
 def _temps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "temperature_readings")
 
@@ -60,6 +65,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_backtest(_temps(spark, data_dir), _stations(spark, data_dir), TARGET_DATE, H_KM, H_DAYS, H_HOURS)
 
 
+def choose_forecast_bandwidths(readings: DataFrame, known_stations: DataFrame) -> DataFrame:
+    """Error of each of 36 combinations of bandwidths over July 2013; takes what the text readers return."""
+    return bandwidths.bandwidth_errors(readings, known_stations, TRIED_FROM, TRIED_TO, H_KM_TRIED, H_DAYS_TRIED, H_HOURS_TRIED)
+
+
 def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle km from the forecast target to every station."""
     return stations.distances_to(_stations(spark, data_dir), TARGET_LAT, TARGET_LON)
