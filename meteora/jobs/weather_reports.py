@@ -12,13 +12,16 @@ doesn't have are empty.
 from __future__ import annotations
 
 import argparse
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteora.operators import climate
 from meteora.operators.sampling import with_positions
+from meteora.session import drop_scratch, store
 from meteora.sources import text
+from meteora.sources.sinks import write_ordered_file
 
 LINE = "period string, station string, value double, second_value double"
 
@@ -69,30 +72,30 @@ def run(
 ) -> list[str]:
     """Read the text files, write all reports below ``output`` and return their names.
 
-    One file for each report is what readers of these reports expect; they have a
-    line for each month or station-month, not for each reading.  Sorting is spread
-    over the cluster, and the last step joins the sorted parts.
+    One file for each report is what readers of these reports expect.  The text is
+    parsed once, into scratch tables that all reports read.
     """
-    temps = text.read_temperatures(spark, temperatures, on_bad)
-    precip = text.read_precipitation(spark, precipitation, on_bad)
+    temps, temps_path = store(text.read_temperatures(spark, temperatures, on_bad), "temperatures")
+    precip, precip_path = store(text.read_precipitation(spark, precipitation, on_bad), "precipitation")
     reports = weather_reports(temps, precip, text.read_region_stations(spark, region), first_year, last_year, warm)
     for name, report in reports.items():
-        report.coalesce(1).write.csv(f"{output}/{name}", sep=";", header=False)
+        write_ordered_file(report, f"{output}/{name}")
+    drop_scratch(spark, temps_path, precip_path)
     return list(reports)
 
 
+def written_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The lines of an ordered file in order, with ``line_no`` from 1."""
+    lines = spark.read.csv(path, sep=";", schema=schema)
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    numbered = with_positions(lines.select("*", place.alias("place")), "place", "line")
+    return numbered.select((F.col("line") + 1).alias("line_no"), *lines.columns)
+
+
 def read_reports(spark: SparkSession, output: str, names: list[str]) -> DataFrame:
     """The lines of written reports: ``report``, ``line_no`` from 1, and the fields of ``LINE``."""
-    parts = []
-    for name in names:
-        lines = spark.read.csv(f"{output}/{name}", sep=";", schema=LINE)
-        place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-        numbered = with_positions(lines.select("*", place.alias("place")), "place", "line")
-        parts.append(numbered.select(F.lit(name).alias("report"), (F.col("line") + 1).alias("line_no"), *lines.columns))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
-    return found
+    parts = [written_lines(spark, f"{output}/{name}", LINE).select(F.lit(name).alias("report"), "*") for name in names]
+    return functools.reduce(DataFrame.union, parts)
 
 
 def main() -> None:

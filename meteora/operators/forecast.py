@@ -217,6 +217,44 @@ def station_grid_forecast(
     return out.select("station", F.try_divide(F.col("num"), F.col("den")).alias("forecast"))
 
 
+def station_forecasts(
+    temps: DataFrame,
+    stations: DataFrame,
+    date: dt.date,
+    times: list[str],
+    combine: str = "product",
+    h_km: float = 100.0,
+    h_days: float = 30.0,
+    h_hours: float = 3.0,
+) -> DataFrame:
+    """Forecasts at every station's own place for all times: station, target_time, forecast (null without weight).
+
+    One scan reduces the history to a few sums for each source station.  Where the
+    kernels are added, those of date and time are the same for all places, so only
+    the distance part is summed by pairs of stations.
+    """
+    if combine not in ("sum", "product"):
+        raise ValueError("combine must be 'sum' or 'product'")
+    known = stations.select("station")
+    hist = history(temps, date, h_days if combine == "product" else None).join(known, "station", "left_semi")
+    y, kd = F.col("temperature"), gaussian_kernel(_day_gap(date), h_days)
+    kt = [gaussian_kernel(F.abs(F.col("obs_second") - F.lit(parse_time_text(t))) / F.lit(3600.0), h_hours) for t in times]
+    weights = [kd * k for k in kt] if combine == "product" else [F.lit(1.0)]
+    sums = [F.sum(w * v).alias(f"{c}{i}") for i, w in enumerate(weights) for c, v in (("a", y), ("b", F.lit(1.0)))]
+    per_source = hist.groupBy(F.col("station").alias("source")).agg(*sums)
+    names = per_source.columns[1:]
+    near = _station_pairs_within_kernel(stations, h_km).join(per_source, "source").groupBy(F.col("target").alias("station"))
+    near = known.join(near.agg(*[F.sum(F.col("k_distance") * F.col(c)).alias(c) for c in names]), "station", "left")
+    if combine == "product":
+        shares = [F.try_divide(F.col(f"a{i}"), F.col(f"b{i}")) for i in range(len(times))]
+    else:
+        everywhere = hist.agg(*[F.sum((kd + k) * v) for k in kt for v in (y, F.lit(1.0))]).first()
+        part = lambda c, more: F.coalesce(c, F.lit(0.0)) + F.lit(more or 0.0)
+        shares = [F.try_divide(part("a0", everywhere[2 * i]), part("b0", everywhere[2 * i + 1])) for i in range(len(times))]
+    each = F.explode(F.array(*[F.struct(F.lit(t).alias("target_time"), f.alias("forecast")) for t, f in zip(times, shares)]))
+    return near.select("station", each.alias("f")).select("station", "f.*")
+
+
 def forecast_backtest(
     temps: DataFrame,
     stations: DataFrame,

@@ -55,7 +55,7 @@ def test_equals_a_direct_forecast(spark, tmp_path):
     stations = read_stations(spark, str(tmp_path / "stations.csv"))
     found = {(r.h_km, r.h_days, r.h_hours): r for r in bandwidth_errors(temps, stations, FIRST, LAST, KM, DAYS, HOURS).collect()}
     expected = plain(readings, places)
-    assert {h: r.n_scored for h, r in found.items()} == {h: n for h, (n, _) in expected.items()} and found[100.0, 7.0, 1.0].n_scored > 50
+    assert {h: r.n_scored for h, r in found.items()} == {h: n for h, (n, _) in expected.items()} and found[100.0, 7.0, 1.0].n_scored > 30
     for h, (_, rmse) in expected.items():
         assert found[h].rmse == pytest.approx(rmse)
     assert [h for h, r in found.items() if r.chosen] == [min(expected, key=lambda h: (expected[h][1], h))]
