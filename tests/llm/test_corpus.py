@@ -223,11 +223,15 @@ def test_rare_languages_are_learned_or_taken_from_the_declaration(spark):
     assert {(r["language"], r["probability"]) for r in undeclared.collect()} == {(None, None)}
 
 
-def test_pipeline_filters_judge_rows_without_ids_and_with_repeated_ones(spark, sf001):
+@pytest.mark.parametrize("from_files", [False, True])
+def test_pipeline_filters_judge_rows_without_ids_and_with_repeated_ones(spark, sf001, tmp_path, from_files):
     item = spark.read.parquet(f"{sf001}/benchmark.parquet").first()["text"]
     same = prose(40, 300)
     rows = [(1, same), (1, same), (None, same), (2, prose(41, 300)), (2, item), (None, item), (None, prose(42, 300))]
     docs = spark.createDataFrame([(*r, "en", "a.org") for r in rows], "doc_id bigint, text string, lang string, source string")
+    if from_files:
+        docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
     texts = lambda found: sorted((r["doc_id"] or 0, r["text"]) for r in found.collect())
     once = corpus_pipeline.drop_near_duplicates(spark, docs, sf001)
     assert once.columns == docs.columns
