@@ -7,6 +7,7 @@ side tables.  Filters judge every row by itself, so ids may be missing or repeat
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,19 @@ ROW = "_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a number for each row, written once so that the numbers stay the same."""
-    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered", "zstd")[0]
+    """Documents with a number for each row that stays the same however often they are read.
+
+    Rows of Parquet files are numbered by file and place, so no copy is needed; other
+    rows are written once.
+    """
+    try:
+        files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    except AnalysisException:  # not read from files
+        return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered", "zstd")[0]
+    numbers = docs.sparkSession.createDataFrame([(path, i << 40) for i, path in enumerate(files)], "_path string, _first bigint")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    # One row for each file.
+    return placed.join(F.broadcast(numbers), "_path").select(*docs.columns, (F.col("_first") + F.col("_index")).alias(ROW))
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
