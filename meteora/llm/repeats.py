@@ -28,7 +28,7 @@ from meteora.session import drop_scratch, store
 #: Rounds of pairing; symbols then have about five words.
 ROUNDS = 6
 #: Bytes of text that a task works on at a time.
-BATCH = 2_000_000
+BATCH = 500_000
 #: Words whose hash a task remembers.
 WORDS_HELD = 200_000
 #: Windows that are looked at together, so that they stay in the processor's cache.
@@ -110,16 +110,21 @@ def _hashes(words: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
     return found
 
 
+class WordHashes(dict):
+    """Hashes of words, each worked out when it is first asked for; never zero."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh64_intdigest(word) or 1
+        return found
+
+
 class _Texts:
     """Hashed words of some texts, one after the other with a zero behind each, and their windows."""
 
-    def __init__(self, texts: list[str | None], known: dict[bytes, int], width: int) -> None:
+    def __init__(self, texts: list[str | None], known: WordHashes, width: int) -> None:
         split = [(text or "").encode().split() for text in texts]
         if len(known) > WORDS_HELD:
             known.clear()
-        for words in split:
-            if new := set(words).difference(known):
-                known.update((w, xxhash.xxh64_intdigest(w) or 1) for w in new)
         self.counts = np.array([len(words) for words in split], dtype=np.int64)
         self.starts = np.cumsum(self.counts + 1) - self.counts - 1
         self.words = np.zeros(int(self.counts.sum()) + len(split), dtype=np.uint64)
@@ -134,7 +139,7 @@ def _symbol_places(docs: DataFrame, width: int) -> DataFrame:
     """``name``, ``row`` and ``place`` (first word) of the symbols chosen for the windows of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+        known = WordHashes()
         for rows, values in batches_of(batches, BATCH):
             texts = _Texts(values, known, width)
             symbols = recompress(texts.words)
@@ -158,7 +163,7 @@ def _open_windows(docs: DataFrame, width: int) -> DataFrame:
     """Windows whose symbol is shared, or that fix none: ``row``, their first words and their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+        known = WordHashes()
         for batch in batches:
             done = 0
             for rows, values in batches_of(iter([batch]), BATCH):
