@@ -24,12 +24,25 @@ def likes_edges(profiles: DataFrame) -> DataFrame:
     return edges.where(F.col("liked_id").isNotNull()).dropDuplicates(["user_id", "liked_id"])
 
 
+#: Parts in which the ids of one key are collected before the parts are joined.
+PARTS = 32
+
+
+def _ids_of(pairs: DataFrame, key: str) -> DataFrame:
+    """``key`` and the sorted different ``user_id`` values that it has, as ``ids``.
+
+    Repeats go first, then parts of a key are collected apart, so no task gets all rows
+    of a frequent key; only its finished parts meet.
+    """
+    part = F.pmod(F.xxhash64("user_id"), F.lit(PARTS))
+    parts = pairs.groupBy(key, part.alias("_part")).agg(F.collect_set("user_id").alias("_ids"))
+    return parts.groupBy(key).agg(F.sort_array(F.flatten(F.collect_list("_ids"))).alias("ids"))
+
+
 def liked_by(profiles: DataFrame) -> DataFrame:
     """Per existing profile that someone likes: the sorted distinct likers and their number."""
     pairs = likes_edges(profiles).select("user_id", "liked_id")
-    grouped = pairs.groupBy("liked_id").agg(
-        F.sort_array(F.collect_list("user_id")).alias("liked_by"), F.count(F.lit(1)).alias("n_likers")
-    )
+    grouped = _ids_of(pairs, "liked_id").select("liked_id", F.col("ids").alias("liked_by"), F.size("ids").cast("long").alias("n_likers"))
     existing = profiles.select(F.col("user_id").alias("liked_id"))
     return grouped.join(existing, "liked_id", "left_semi").select(
         F.col("liked_id").alias("user_id"), "liked_by", "n_likers"
@@ -55,9 +68,8 @@ def most_liked(profiles: DataFrame, n: int = 10) -> DataFrame:
 
 def name_index(profiles: DataFrame) -> DataFrame:
     """Per normalised first name: the sorted user ids that carry it and their number."""
-    grouped = profiles.groupBy(name_key("name").alias("name_key")).agg(
-        F.sort_array(F.collect_set("user_id")).alias("user_ids")
-    )
+    pairs = profiles.select(name_key("name").alias("name_key"), "user_id")
+    grouped = _ids_of(pairs, "name_key").withColumnRenamed("ids", "user_ids")
     return grouped.withColumn("n_users", F.size("user_ids").cast("long"))
 
 
