@@ -48,7 +48,7 @@ class Symbols(NamedTuple):
 
 
 def _mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
-    mixed = a * np.uint64(0x9E3779B97F4A7C15) + (b if isinstance(b, np.ndarray) else np.uint64(b)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = a * np.uint64(0x9E3779B97F4A7C15) + np.atleast_1d(np.asarray(b, np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x165667B19E3779F9)
     return mixed ^ mixed >> np.uint64(29)
 
