@@ -24,11 +24,16 @@ class PartEncoder:
 
     Byte-level BPE never merges across a space that a word follows: the space
     belongs to the word.  So a text is cut before those spaces.  Texts with other
-    spaces (before white space or at the end) are encoded whole.
+    spaces (before white space or at the end) are encoded whole.  ``encode_words``
+    gets the new parts, each with its space in front; without it they are texts
+    like others.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(
+        self, encode_many: Callable[[list[str]], list[bytes]], encode_words: Callable[[list[str]], list[bytes]] | None = None
+    ) -> None:
         self.encode_many = encode_many
+        self.encode_words = encode_words or encode_many
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -42,7 +47,7 @@ class PartEncoder:
         found = [list(map(self.known.get, tail)) for tail in tails]
         gaps = [k for k, ids in enumerate(found) if None in ids]
         new = list({part for k in gaps for part, ids in zip(tails[k], found[k]) if ids is None})
-        self.known.update(zip(new, self.encode_many([" " + part for part in new])))
+        self.known.update(zip(new, self.encode_words([" " + part for part in new]), strict=True))
         for k in gaps:
             found[k] = list(map(self.known.__getitem__, tails[k]))
         return [head + b"".join(ids) for head, ids in zip(self.encode_many(heads), found)]

@@ -30,6 +30,8 @@ from meteora.session import drop_scratch, scratch_path, store
 BLOCK_TOKENS = 1 << 17
 #: Texts that the tokenizer gets in one call; its results take far more memory than the ids.
 ENCODED_AT_ONCE = 2000
+#: New words that the tokenizer gets as one text; every text has a fixed cost.
+WORDS_AT_ONCE = 500
 #: Documents, tokens, checkpoints and bytes of codes in a block.
 BLOCK_HEAD = struct.Struct("<4q")
 
@@ -48,7 +50,18 @@ def _encoder(tokenizer_json: str) -> PartEncoder:
             found += [np.array(e.ids, dtype="<u4").tobytes() for e in block]
         return found
 
-    return PartEncoder(encode_many)
+    # Byte-level vocabularies write a space as this letter.  A word has one space, at its start.
+    starts_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    starts_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        found = []
+        for ids in encode_many(["".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]):
+            starts = (np.flatnonzero(starts_word[np.frombuffer(ids, "<u4")]) * 4).tolist()
+            found += [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
+        return found
+
+    return PartEncoder(encode_many, encode_words)
 
 
 @functools.lru_cache(maxsize=2)

@@ -124,6 +124,20 @@ def test_token_files_give_back_all_ids_in_order(spark):
         start += len(ids)
 
 
+def test_words_encoded_together_have_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    draw = random.Random(8)
+    pieces = ["a", "Ġ", "it's", "12", "\n", "\t", "\x1c", "\x85", "\u200b", "\u3000", "é", "日本", "!?", "<|endoftext|>", " ", " ", " "]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(3000)]
+    with open(path, encoding="utf-8") as f:
+        found = tokenfile._encoder(f.read()).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_archive_stores_equal_pages_once_and_finds_them_by_url(spark):
     same = "<html>" + prose(7, 300)
     rows = [(1, "http://www.a.org/x?q=1#top", same), (2, "https://b.a.org/", same), (3, None, None), (4, "http://a.org/x?q=1", "é"),
@@ -175,6 +189,39 @@ def test_contained_items(spark):
     assert contamination.contained_items(odd_documents(spark, docs), items.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "地球围绕太阳转动需要多少天"
+    docs = [(1, "So: what is two plus two?"), (2, "What is two, plus or minus"), (3, f"他问，{chinese}？没有人知道。"), (4, "地球很大，太阳更大。"),
+            (5, "What is two"), (6, "两加二"), (7, "二加两 and 加二"), (8, "what")]
+    items = spark.createDataFrame([(1, "What is two plus"), (2, chinese), (3, "加二"), (4, "two two two two two two")], "item_id int, text string")
+    found = contamination.contained_items(odd_documents(spark, docs), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 1), (3, 2), (6, 3), (7, 3)}
+
+
+def test_contained_items_match_brute_force(spark):
+    draw = random.Random(12)
+    few = ["a", "B", "c1", "水", "火"]
+    text = lambda most: " ".join(draw.choices(few, k=draw.randrange(1, most)))
+    items, docs = [(i, text(14)) for i in range(40)], [(i, text(60)) for i in range(120)]
+
+    def shingles(words: list[str], width: int) -> set[tuple]:
+        return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+
+    expected = {}
+    for i, item in items:
+        words = item.lower().split()
+        own = shingles(words, min(5, len(words)))
+        for d, doc in docs:
+            share = len(own & shingles(doc.lower().split(), min(5, len(words)))) / len(own)
+            if share >= 0.8:
+                expected[d, i] = share
+    found = contamination.contained_items(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    )
+    assert {(r["doc_id"], r["item_id"]): r["containment"] for r in found.collect()} == expected
+    assert {1.0} < set(expected.values())
+
+
 def test_quotation_links(spark):
     # Made-up mail.
     rows = [
