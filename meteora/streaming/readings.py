@@ -10,7 +10,7 @@ and restarted from its checkpoint without losing or doubling rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -137,9 +137,10 @@ def on_time_daily_precipitation_stream(
     ``obs_date + lateness_days + 1``; that test depends only on the row.  The
     day's deadline is also the event time of a watermark, so a day's state is
     dropped once deliveries have moved past its deadline (plus an allowance for
-    deliveries out of order).  Each micro-batch writes the days it changed
-    into its own folder of the output table; :func:`read_daily_totals` keeps
-    the newest version of each day.
+    deliveries out of order).  At that moment the finished day is appended to the
+    output table, once.  Each micro-batch writes into its own folder, so a batch
+    that is repeated after a stop replaces its rows.  :func:`read_daily_totals`
+    adds the days that are still open.
     """
     s = reading_stream(spark, source, "precipitation", max_files_per_trigger)
     deadline_day = F.date_add(F.col("obs_date"), lateness_days + 1)
@@ -161,17 +162,18 @@ def on_time_daily_precipitation_stream(
         out = batch.select("station", "obs_date", "n_readings", "daily_precipitation")
         out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={int(batch_id)}")
 
-    q = _start(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now)
+    q = _start(agg.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir, available_now)
     return _finish(q, available_now)
 
 
-def read_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest version of every day written by :func:`on_time_daily_precipitation_stream`."""
-    if not table_exists(spark, out_dir):
-        return spark.createDataFrame([], "station STRING, obs_date DATE, n_readings BIGINT, daily_precipitation DOUBLE")
-    versions = spark.read.parquet(out_dir)
-    w = Window.partitionBy("station", "obs_date").orderBy(F.col("batch_id").desc())
-    return versions.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        "station", "obs_date", "n_readings", "daily_precipitation"
-    )
+def read_daily_totals(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """All days of :func:`on_time_daily_precipitation_stream`: finished ones from its table, open ones from its state.
 
+    Call it while the stream is stopped; a running one may finish a day between the two reads.
+    """
+    if not table_exists(spark, out_dir):  # no batch has run
+        return spark.createDataFrame([], "station STRING, obs_date DATE, n_readings BIGINT, daily_precipitation DOUBLE")
+    finished = spark.read.parquet(out_dir).select("station", "obs_date", "n_readings", "daily_precipitation")
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    count, total = (F.col("value")[field] for field in state.schema["value"].dataType.names)
+    return finished.unionAll(state.select("key.station", "key.obs_date", count, total))
