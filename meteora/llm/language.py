@@ -36,6 +36,13 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;", " ")
 
 
+def is_readable(text: Column) -> Column:
+    """Whether at least half of the visible characters are letters or digits of any script; true without a text."""
+    visible = F.length(F.regexp_replace(text, r"\s+", ""))
+    signs = F.length(F.regexp_replace(text, r"[\s\p{L}\p{M}\p{N}]+", ""))
+    return F.coalesce(2 * signs <= visible, F.lit(True))
+
+
 def url_host(url: Column) -> Column:
     """Host name of a URL in lower case; null without one."""
     host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))

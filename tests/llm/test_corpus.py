@@ -203,6 +203,7 @@ def test_contained_items_match_brute_force(spark):
     few = ["a", "B", "c1", "水", "火"]
     text = lambda most: " ".join(draw.choices(few, k=draw.randrange(1, most)))
     items, docs = [(i, text(14)) for i in range(40)], [(i, text(60)) for i in range(120)]
+    docs += [(200 + i, item.rpartition(" ")[0]) for i, item in items]
 
     def shingles(words: list[str], width: int) -> set[tuple]:
         return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
@@ -258,6 +259,15 @@ def test_languages(spark):
     assert language.identify_languages(table.limit(0)).count() == 0
 
 
+def test_page_parts(spark):
+    # Made-up pages.
+    rows = [("http://me@WWW.A.org:80/x", '<HTML class=a lang="de-CH"><style>p {}</style><p>Guten&nbsp;Tag</p><!-- no -->'), ("nothing", "<p>x"), (None, None)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    html = F.col("html")
+    found = pages.select(language.url_host(F.col("url")), language.declared_language(html), F.trim(language.visible_text(html)))
+    assert [tuple(r) for r in found.collect()] == [("www.a.org", "de", "Guten Tag"), (None, None, "x"), (None, None, None)]
+
+
 def test_rare_languages_are_learned_or_taken_from_the_declaration(spark):
     english, greek = "the river and the green stone were there ", "το ποτάμι και η πράσινη πέτρα ήταν εκεί "
     rows = [(i, english * 3, "en", "site.org") for i in range(1200)]
@@ -288,6 +298,8 @@ def test_pipeline_filters_judge_rows_without_ids_and_with_repeated_ones(spark, s
     # Made-up noise without an id.
     noisy = docs.union(spark.createDataFrame([(None, "\x01\x02ȀȁȂ☃☄★☆♔" * 30, None, None)], docs.schema))
     assert texts(corpus_pipeline.drop_unknown_languages(spark, noisy, sf001)) == texts(docs)
+    greek = spark.createDataFrame([(9, "το ποτάμι και η πράσινη πέτρα ήταν εκεί " * 9, None, None)], docs.schema)
+    assert texts(corpus_pipeline.drop_unknown_languages(spark, docs.union(greek), sf001)) == texts(docs.union(greek))
 
 
 @pytest.fixture(scope="module")
