@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meteora.llm.bpe import token_digests
 from meteora.llm.contamination import contained_items
-from meteora.llm.language import UNKNOWN, identify_languages
+from meteora.llm.language import UNKNOWN, identify_languages, is_readable
 from meteora.llm.queries import TOXIC, tokenizer_path, toxicity_model
 from meteora.llm.simhash import near_duplicates
 from meteora.llm.toxicity import score
@@ -55,12 +55,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text fits none of the corpus's languages; the source stands for the host."""
+    """Drop documents that are noise: their text fits no known language and is mostly signs.
+
+    Readable text in a language that the corpus has too little of to learn stays.
+    The source stands for the host.
+    """
     rows = _numbered(docs)
-    found = identify_languages(
-        rows.select(F.col(ROW).alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    )
-    return _without(rows, found.filter(F.col("language") == UNKNOWN).withColumnRenamed("id", ROW))
+    key = F.struct(ROW, is_readable(F.col("text")).alias("readable"))
+    found = identify_languages(rows.select(key.alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")))
+    return _without(rows, found.filter((F.col("language") == UNKNOWN) & ~F.col("id.readable")).select(f"id.{ROW}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
