@@ -15,6 +15,7 @@ from meteora.functions.vectors import DIMS, feature_names, unroll
 from meteora.operators.metric_search import nearest_of_any_length, usable
 from meteora.operators.spatial import k_nearest, pairs_within
 from meteora.operators.training import linear_fold_errors, train_folds
+from meteora.operators.windows import count_within
 
 POINT_COLS = feature_names(DIMS, "f")
 QUERY_COLS = feature_names(DIMS, "q")
@@ -78,13 +79,6 @@ def radius_neighbors(points: DataFrame, queries: DataFrame, radius: float = 2.0)
     return pairs.select("query_id", "id", "label", "distance")
 
 
-def window_counts(pairs: DataFrame, by: str = "query_id") -> DataFrame:
-    return pairs.groupBy(by).agg(
-        F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("long").alias("n_positive"),
-        F.count(F.lit(1)).alias("n_total"),
-    )
-
-
 def with_window_prediction(counts: DataFrame) -> DataFrame:
     """Prediction 1 only when positives strictly outnumber negatives; empty windows give 0."""
     pos = F.coalesce(F.col("n_positive"), F.lit(0)).cast("long")
@@ -96,8 +90,7 @@ def with_window_prediction(counts: DataFrame) -> DataFrame:
 
 def radius_classify(points: DataFrame, queries: DataFrame, radius: float = 2.0) -> DataFrame:
     """Moving-window classifier for 0/1 labels: query_id, n_positive, n_total, prediction."""
-    pairs = pairs_within(queries, points.select("label", *POINT_COLS), QUERY_COLS, POINT_COLS, radius)
-    counts = window_counts(pairs)
+    counts = count_within(points, queries, POINT_COLS, QUERY_COLS, radius)
     every = queries.select("query_id").join(counts, "query_id", "left")
     return with_window_prediction(every).select("query_id", "n_positive", "n_total", "prediction")
 
@@ -115,13 +108,9 @@ def fold_errors(predicted: DataFrame, k: int) -> DataFrame:
 
 def cross_validate_radius(folded: DataFrame, radius: float = 2.0, k: int = 2) -> DataFrame:
     """Each point classified by the radius rule from the points of the other folds."""
-    queries = as_queries(folded, keep=("fold", "label"))
-    pairs = pairs_within(queries, folded.select("fold", "label", *POINT_COLS), QUERY_COLS, POINT_COLS, radius)
-    pairs = pairs.where(F.col("fold") != F.col("q_fold"))
-    counts = window_counts(pairs)
-    every = queries.select("query_id", F.col("q_fold").alias("fold"), F.col("q_label").alias("label")).join(
-        counts, "query_id", "left"
-    )
+    queries = as_queries(folded, keep=("fold", "label")).withColumnsRenamed({"q_fold": "fold", "q_label": "label"})
+    counts = count_within(folded, queries, POINT_COLS, QUERY_COLS, radius, "fold")
+    every = queries.select("query_id", "fold", "label").join(counts, "query_id", "left")
     return fold_errors(with_window_prediction(every), k)
 
 
