@@ -10,17 +10,20 @@ and restarted from its checkpoint without losing or doubling rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meteora.functions.calendar import in_years, month_start, year_month_text, year_of
-from meteora.operators.curation import upsert_curated
+from meteora.operators.curation import accepted, upsert_curated
 from meteora.sources.sinks import table_exists
 from meteora.sources.tables import PRECIPITATION_READINGS, TEMPERATURE_READINGS
 
 SCHEMAS = {"temperature": TEMPERATURE_READINGS, "precipitation": PRECIPITATION_READINGS}
 
+#: Columns of the table of heavy rain alerts.
+ALERTS = "station STRING, obs_date DATE, alerted_at TIMESTAMP_NTZ, batch_id BIGINT"
+
 # Days from 0001-01-01 to 1970-01-01: shifting event times by this puts every
 # calendar date at or after the epoch.
 EVENT_TIME_SHIFT_DAYS = 719162
@@ -177,3 +180,46 @@ def read_daily_totals(spark: SparkSession, out_dir: str, checkpoint_dir: str) ->
     state = spark.read.format("statestore").load(checkpoint_dir)
     count, total = (F.col("value")[field] for field in state.schema["value"].dataType.names)
     return finished.unionAll(state.select("key.station", "key.obs_date", count, total))
+
+
+def reaches_at(rows: Column, amount: float) -> Column:
+    """When the total of a day's ``rows`` reaches ``amount``, or null.
+
+    Rows are structs of received_at, obs_second and amount.  For each time of day only the
+    first one received counts, the largest of several received together.
+    """
+    earlier = lambda row: F.exists(rows, lambda o: (o["obs_second"] == row["obs_second"]) & (
+        (o["received_at"] < row["received_at"]) | ((o["received_at"] == row["received_at"]) & (o["amount"] > row["amount"]))
+    ))
+    counted = F.filter(rows, lambda row: ~earlier(row))
+    by_then = lambda row: F.aggregate(
+        counted, F.lit(0.0), lambda total, o: total + F.when(o["received_at"] <= row["received_at"], o["amount"]).otherwise(0.0)
+    )
+    return F.array_min(F.transform(F.filter(counted, lambda row: F.round(by_then(row), 6) >= amount), lambda row: row["received_at"]))
+
+
+def heavy_rain_alerts_stream(
+    spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
+    amount: float = 100.0, max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Write one alert for each station and day whose rain reaches ``amount`` mm: station, obs_date, alerted_at.
+
+    Deliveries must come in the order of ``received_at``; where batches end makes no
+    difference.  No row is too late, so the state keeps the different rows of every station
+    and day.  A batch writes into its own folder and leaves out what earlier batches wrote,
+    so an alert is there once, also if a batch is repeated after a stop.
+    """
+    rain = accepted(reading_stream(spark, source, "precipitation", max_files_per_trigger), "precipitation")
+    row = F.struct("received_at", "obs_second", F.greatest("precipitation", F.lit(0.0)).alias("amount"))
+    days = rain.groupBy("station", "obs_date").agg(F.collect_set(row).alias("rows"))
+    # Most days have too little rain in all their rows together, which is quickly told.
+    wet = days.where(F.aggregate("rows", F.lit(0.0), lambda total, o: total + o["amount"]) >= amount - 1e-3)
+    alerts = wet.select("station", "obs_date", reaches_at(F.col("rows"), amount).alias("alerted_at")).where(F.col("alerted_at").isNotNull())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if table_exists(batch.sparkSession, out_dir):
+            written = batch.sparkSession.read.schema(ALERTS).parquet(out_dir).where(F.col("batch_id") < int(batch_id))
+            batch = batch.join(written, ["station", "obs_date"], "left_anti")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={int(batch_id)}")
+
+    return _finish(_start(alerts.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now), available_now)
