@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meteora.functions.calendar import is_time_of_day, time_of_day_seconds, year_of
 from meteora.session import drop_scratch, store
-from meteora.sources.sinks import finish_publishing, publish_partitions, table_exists
+from meteora.sources.sinks import finish_publishing, overwrite_partitions, publish_partitions, table_exists
 
 CURATED_KEY = ["station", "obs_date", "obs_second"]
 
@@ -95,18 +95,26 @@ def upsert_curated(
     if quarantine_dir is not None:
         bad = quarantine(delivery, measure)
         if batch_id is None:
+            if table_exists(spark, quarantine_dir):  # rows of a delivery that was loaded before stay as they are
+                bad = bad.exceptAll(spark.read.schema(bad.schema).parquet(quarantine_dir))
             bad.write.mode("append").parquet(quarantine_dir)
         else:
             # One folder per micro-batch: a replayed batch overwrites its own rows.
             bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={int(batch_id)}")
     fresh = latest_per_key(accepted(delivery, measure), measure).withColumn("year", year_of("obs_date"))
+    if not table_exists(spark, table_dir):
+        overwrite_partitions(fresh, table_dir, ["year"])  # nothing to merge with, and no rows to lose
+        return
     fresh, fresh_path = store(fresh, "delivery")
     years = [r["year"] for r in fresh.select("year").distinct().collect()]
     if years:
-        merged = fresh.drop("year")
-        if table_exists(spark, table_dir):
-            old = spark.read.parquet(table_dir).where(F.col("year").isin(years)).drop("year")
-            merged = merged.unionByName(old.select(*merged.columns))
-        merged = latest_per_key(merged, measure).withColumn("year", year_of("obs_date"))
-        publish_partitions(merged, table_dir, ["year"])
+        old = spark.read.schema(fresh.schema).parquet(table_dir).where(F.col("year").isin(years))
+        merged = latest_per_key(fresh.unionByName(old), measure)
+        publish_partitions(merged.withColumn("year", year_of("obs_date")), table_dir, ["year"])
     drop_scratch(spark, fresh_path)
+
+
+def read_curated(spark: SparkSession, table_dir: str, measure: str = "temperature") -> DataFrame:
+    """The rows of a curated table."""
+    columns = f"station string, obs_date date, obs_second int, {measure} double, quality string, received_at timestamp_ntz, year int"
+    return spark.read.schema(columns).parquet(table_dir).drop("year")

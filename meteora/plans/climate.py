@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteora.operators import climate, curation, stations
 from meteora.operators.joins import attach_coordinates, region_members
+from meteora.session import scratch_path
+from meteora.sources.sinks import as_table
 from meteora.sources.tables import read_table
 
 FIRST_YEAR, LAST_YEAR = 1950, 2014
@@ -321,9 +323,9 @@ def sampled_monthly_warm_reading_counts(spark: SparkSession, data_dir: str) -> D
 _BAD_TIME = "NOT coalesce(regexp_full_match(obs_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'), false)"
 
 
-def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature readings that fail validation, with the first failed check as reason."""
-    return curation.quarantine(_temps(spark, data_dir), "temperature")
+def quarantine_bad_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Temperature readings that fail validation, with the first failed check as reason, as written to the table ``out``."""
+    return as_table(curation.quarantine(_temps(spark, data_dir), "temperature"), out)
 
 
 QUARANTINE_BAD_READINGS_SQL = f"""
@@ -353,17 +355,25 @@ FROM ranked WHERE rn = 1
 """
 
 
-def curate_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean row per station, date and time; the latest delivery wins."""
-    return curation.curate(_temps(spark, data_dir), "temperature")
+def _upserted(readings: DataFrame, measure: str, out: str | None) -> DataFrame:
+    """The curated table after merging the readings; rejected rows go to a table beside it."""
+    spark = readings.sparkSession
+    out = out or scratch_path(spark, "curated")
+    curation.upsert_curated(spark, out, readings, measure, f"{out}-quarantine")
+    return curation.read_curated(spark, out, measure)
+
+
+def curate_temperature_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge all deliveries into the table ``out``: one clean row per station, date and time; the latest delivery wins."""
+    return _upserted(_temps(spark, data_dir), "temperature", out)
 
 
 CURATE_TEMPERATURE_READINGS_SQL = _curated_sql("temperature_readings", "temperature")
 
 
-def curate_precipitation_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean precipitation row per station, date and time; the latest delivery wins."""
-    return curation.curate(_precip(spark, data_dir), "precipitation")
+def curate_precipitation_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge all deliveries into the table ``out``: one clean precipitation row per station, date and time."""
+    return _upserted(_precip(spark, data_dir), "precipitation", out)
 
 
 CURATE_PRECIPITATION_READINGS_SQL = _curated_sql("precipitation_readings", "precipitation")

@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteora.operators import bandwidths, forecast, stations
+from meteora.sources.sinks import as_text_file
 from meteora.sources.tables import read_table
 
 TARGET_LAT, TARGET_LON = 58.4274, 14.826
@@ -34,18 +36,20 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_stations")
 
 
-def kernel_forecast_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast at eleven times as a weighted mean with the three kernels added."""
-    return forecast.kernel_forecast(
+def kernel_forecast_sum(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Forecast at eleven times as a weighted mean with the three kernels added, as written to a text file in ``out``."""
+    found = forecast.kernel_forecast(
         _temps(spark, data_dir), _stations(spark, data_dir), TARGET_LAT, TARGET_LON, TARGET_DATE, TIMES, "sum", H_KM, H_DAYS, H_HOURS
     )
+    return as_text_file(found.orderBy(F.array_position(F.array(*map(F.lit, TIMES)), F.col("target_time"))), out)
 
 
-def kernel_forecast_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast at eleven times as a weighted mean with the three kernels multiplied."""
-    return forecast.kernel_forecast(
+def kernel_forecast_product(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Forecast at eleven times as a weighted mean with the three kernels multiplied, as written to a text file in ``out``."""
+    found = forecast.kernel_forecast(
         _temps(spark, data_dir), _stations(spark, data_dir), TARGET_LAT, TARGET_LON, TARGET_DATE, TIMES, "product", H_KM, H_DAYS, H_HOURS
     )
+    return as_text_file(found.orderBy(F.array_position(F.array(*map(F.lit, TIMES)), F.col("target_time"))), out)
 
 
 def forecast_kernel_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meteora.functions.hashing import keyed_uniform
 from meteora.operators import clustering, neighbors, sampling, training
 from meteora.operators.neighbors import POINT_COLS, QUERY_COLS
+from meteora.sources.sinks import as_text_file
 from meteora.sources.tables import read_table
 
 K_NEIGHBOURS = 3
@@ -62,9 +63,10 @@ SELECT query_id, id, label, distance, CAST(rank AS INTEGER) AS rank FROM ranked
 """
 
 
-def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Majority label of the 3 nearest labelled points of every query point."""
-    return neighbors.knn_classify(_points(spark, data_dir), _queries(spark, data_dir), K_NEIGHBOURS)
+def knn_classify(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Majority label of the 3 nearest labelled points of every query point, as written to a text file in ``out``."""
+    found = neighbors.knn_classify(_points(spark, data_dir), _queries(spark, data_dir), K_NEIGHBOURS)
+    return as_text_file(found.orderBy("query_id"), out)
 
 
 KNN_CLASSIFY_SQL = f"""

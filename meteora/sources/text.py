@@ -114,18 +114,17 @@ def parse_points(lines: DataFrame, on_bad: str = "skip") -> DataFrame:
     """Lines ``id;label;f1;...;fm`` as id, label (null when empty) and a feature array.
 
     A line is bad when it has no feature field or any feature field is empty
-    or not a decimal number.
+    or not a decimal number, or when its id or label is no integer that fits the column.
     """
     f = lines.select("value", _fields().alias("f"))
     feats = F.slice(F.col("f"), 3, F.greatest(F.size("f") - 2, F.lit(0)))
     all_numbers = F.forall(feats, lambda x: F.coalesce(x.rlike(DECIMAL_PATTERN), F.lit(False)))
-    good = (F.size("f") >= 3) & all_numbers & _field(0).rlike(r"^[+-]?[0-9]+$") & (
-        (_field(1) == "") | _field(1).rlike(r"^[+-]?[0-9]+$")
-    )
+    whole = lambda field, kind: field.rlike(r"^[+-]?[0-9]+$") & field.try_cast(kind).isNotNull()
+    good = (F.size("f") >= 3) & all_numbers & whole(_field(0), "long") & ((_field(1) == "") | whole(_field(1), "int"))
     checked = _apply_mode(f, F.coalesce(good, F.lit(False)), on_bad, "point")
     return checked.select(
-        _field(0).cast("long").alias("id"),
-        F.when(_field(1) != "", _field(1).cast("int")).alias("label"),
+        _field(0).try_cast("long").alias("id"),
+        F.when(_field(1) != "", _field(1).try_cast("int")).alias("label"),
         F.transform(feats, lambda x: x.cast("double")).alias("features"),
     )
 

@@ -3,8 +3,9 @@
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from meteora.operators.curation import curate, upsert_curated
+from meteora.operators.curation import curate, quarantine, read_curated, upsert_curated
 from meteora.sources import sinks
 
 SCHEMA = "station int, obs_date date, obs_time string, {} double, quality string, received_at timestamp"
@@ -46,3 +47,17 @@ def test_a_stop_while_years_are_replaced_loses_no_rows(spark, tmp_path, monkeypa
         expected = curate(first.union(second), measure)
         found = spark.read.parquet(table).select(*expected.columns)
         assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_a_delivery_loaded_twice_is_quarantined_once(spark, tmp_path):
+    table, rejected = str(tmp_path / "curated"), str(tmp_path / "rejected")
+    good = deliveries(spark, "temperature")[0].withColumn("station", F.col("station").cast("string"))
+    # Made-up bad readings: one has a malformed time, and repeats itself.
+    bad = good.limit(1).withColumn("obs_time", F.lit("24:00:00"))
+    upsert_curated(spark, table, bad, "temperature", rejected)
+    assert read_curated(spark, table).count() == 0
+    for _ in range(2):
+        upsert_curated(spark, table, good.union(bad).union(bad), "temperature", rejected)
+    found = spark.read.parquet(rejected)
+    assert sorted(map(str, found.collect())) == sorted(map(str, quarantine(good.union(bad).union(bad)).collect()))
+    assert sorted(read_curated(spark, table).collect()) == sorted(curate(good).collect())

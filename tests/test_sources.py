@@ -55,7 +55,7 @@ def test_region_file_keeps_repeats(spark, tmp_path):
 
 
 def test_points_round_trip_and_bad_lines(spark, tmp_path):
-    path = _write(tmp_path, "p.csv", ["1;0;1.5;-2.0;3e1", "2;;0.5", "3;1", "4;1;1.0;;2.0", "5;1;1,5"])
+    path = _write(tmp_path, "p.csv", ["1;0;1.5;-2.0;3e1", "2;;0.5", "3;1", "4;1;1.0;;2.0", "5;1;1,5", "99999999999999999999;1;2.0", "6;3000000000;2.0"])
     got = {r.id: (r.label, list(r.features)) for r in text.read_points(spark, path).collect()}
     assert got == {1: (0, [1.5, -2.0, 30.0]), 2: (None, [0.5])}
 
