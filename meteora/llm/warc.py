@@ -28,6 +28,8 @@ from meteora.session import drop_scratch, scratch_path, store
 
 #: Shorter payloads are stored again rather than referred to.
 REVISIT_BYTES = 1000
+#: Bytes of archived records that a task reads, about.
+READ_BYTES = 4_000_000
 #: Captures in an index block.
 BLOCK_CAPTURES = 1000
 #: Position and length of the directory, at the end of an index file.
@@ -276,5 +278,7 @@ def read_records(captures: DataFrame) -> DataFrame:
         for batch in batches:
             yield _table([_parse(gzip.decompress(reader.read(*place))) for place in _rows([batch])], RECORD)
 
-    places = captures.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
+    places, _ = store(captures.select("file", "offset", "length"), "places")
+    total = places.agg(F.sum("length")).first()[0] or 0
+    # Spark would merge the parts, because it sees only the small table of places.
+    return places.repartitionByRange(1 + total // READ_BYTES, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
