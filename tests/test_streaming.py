@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, time, timedelta
 
 from meteora.sources.tables import PRECIPITATION_READINGS
-from meteora.streaming.readings import on_time_daily_precipitation_stream, read_daily_totals
+from meteora.streaming.readings import heavy_rain_alerts_stream, on_time_daily_precipitation_stream, read_daily_totals
 
 
 def test_each_finished_day_is_written_once(spark, tmp_path):
@@ -32,3 +32,14 @@ def test_each_finished_day_is_written_once(spark, tmp_path):
         assert sorted(found) == sorted(expected.items())
         finished = [r["obs_date"] for r in spark.read.parquet(out).collect()]
         assert len(finished) == len(set(finished)) > 10 + 25 * number
+
+
+def test_large_state_is_kept_on_disk_and_the_session_keeps_its_settings(spark, tmp_path):
+    source, provider = str(tmp_path / "in"), "spark.sql.streaming.stateStore.providerClass"
+    spark.createDataFrame([], PRECIPITATION_READINGS).coalesce(1).write.parquet(f"{source}/delivery=0")
+    before = spark.conf.get(provider)
+    for stream in (heavy_rain_alerts_stream, on_time_daily_precipitation_stream):
+        state = tmp_path / stream.__name__
+        stream(spark, f"{source}/delivery=*", str(tmp_path / f"out-{stream.__name__}"), str(state))
+        assert "RocksDBStateStoreProvider" in (state / "offsets" / "0").read_text()
+    assert spark.conf.get(provider) == before
