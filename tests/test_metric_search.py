@@ -50,6 +50,21 @@ def test_completed_labels_equal_brute_force(spark, monkeypatch, block):
     assert sorted(spark_rows(neighbors.complete_labels(table))) == plain(rows)
 
 
+def test_cells_in_many_tasks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(metric_search, "CELL", 20)
+    names = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")
+    before = [spark.conf.get(name) for name in names]
+    rows = made_up_points(2)
+    try:
+        for name, value in zip(names, ("false", "13")):
+            spark.conf.set(name, value)
+        table = spark.createDataFrame(rows, "id bigint, label int, features array<double>")
+        assert sorted(spark_rows(neighbors.complete_labels(table))) == plain(rows)
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+
+
 def test_points_without_any_label_and_no_points(spark):
     schema = "id bigint, label int, features array<double>"
     assert spark_rows(neighbors.complete_labels(spark.createDataFrame([(1, None, [1.0])], schema))) == [(1, None, "none", None)]
