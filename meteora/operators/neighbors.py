@@ -1,21 +1,25 @@
 """Nearest-neighbour and moving-window classifiers, and their cross-validation.
 
 Points carry ``id``, ``label`` and feature columns ``f0..f3``; queries carry
-``query_id`` and ``q0..q3``.  All searches go through the grid joins of
+``query_id`` and ``q0..q3``.  Searches go through the cells of
+:mod:`meteora.operators.metric_search` or the grid joins of
 :mod:`meteora.operators.spatial`, so no job compares every query with every
 point.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteora.functions.vectors import DIMS, feature_names, unroll
 from meteora.operators.metric_search import nearest_of_any_length, usable
-from meteora.operators.spatial import k_nearest, pairs_within
+from meteora.operators.spatial import pairs_within
 from meteora.operators.training import linear_fold_errors, train_folds
 from meteora.operators.windows import count_within
+from meteora.session import store
 
 POINT_COLS = feature_names(DIMS, "f")
 QUERY_COLS = feature_names(DIMS, "q")
@@ -40,10 +44,10 @@ def as_queries(points: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def nearest_neighbors(points: DataFrame, queries: DataFrame, k: int = 3, exclude=None) -> DataFrame:
+def nearest_neighbors(points: DataFrame, queries: DataFrame, k: int = 3) -> DataFrame:
     """Exact k nearest points per query: query_id, id, label, distance, rank (ties by smaller id)."""
-    ranked = k_nearest(points, queries, k, POINT_COLS, QUERY_COLS, "id", "query_id", exclude=exclude)
-    return ranked
+    points = points.select("id", F.col("label").cast("int").alias("label"), F.array(*POINT_COLS).alias("features"))
+    return nearest_of_any_length(points, queries.select("query_id", F.array(*QUERY_COLS).alias("features")), k)
 
 
 def majority_vote(neighbours: DataFrame, by: str = "query_id") -> DataFrame:
@@ -116,11 +120,11 @@ def cross_validate_radius(folded: DataFrame, radius: float = 2.0, k: int = 2) ->
 
 def cross_validate_knn(folded: DataFrame, neighbours: int = 3, k: int = 2) -> DataFrame:
     """Each point classified by its nearest points in the other folds."""
-    queries = as_queries(folded, keep=("fold", "label"))
-    near = nearest_neighbors(folded, queries, neighbours, exclude=F.col("fold") == F.col("q_fold"))
-    votes = majority_vote(near)
-    truth = queries.select("query_id", F.col("q_fold").alias("fold"), F.col("q_label").alias("label"))
-    return fold_errors(truth.join(votes, "query_id", "inner"), k)
+    folded, _ = store(folded.select("id", "label", "fold", *POINT_COLS), "folds")
+    own = [F.col("fold") == fold for fold in range(k)]
+    votes = [majority_vote(nearest_neighbors(folded.where(~f), as_queries(folded.where(f)), neighbours)) for f in own]
+    truth = folded.select(F.col("id").alias("query_id"), "fold", "label")
+    return fold_errors(truth.join(reduce(DataFrame.unionByName, votes), "query_id", "inner"), k)
 
 
 def holdout_accuracy(points: DataFrame, test_flag: str = "is_test", neighbours: int = 3) -> DataFrame:

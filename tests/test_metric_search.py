@@ -99,3 +99,23 @@ def test_compared_classifiers(spark, sf001):
             errors[name].append(sum((dot(u, x) > 0) != y for y, x in test) / len(test))
     for name, shares in errors.items():
         assert found[name]["mean_error"] == pytest.approx(sum(shares) / 2)
+
+
+def test_folds_equal_brute_force_and_send_a_point_to_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(metric_search, "CELL", 100)
+    search, sent = metric_search._search, []
+
+    def counted(points, queries, sizes, k):
+        sent.append(queries.count())
+        return search(points, queries, sizes, k)
+
+    monkeypatch.setattr(metric_search, "_search", counted)
+    draw = random.Random(4)
+    rows = [(i, draw.randint(0, 1), i % 2, *(draw.gauss(0, 3) for _ in range(4))) for i in range(1500)]
+    found = neighbors.cross_validate_knn(spark.createDataFrame(rows, "id bigint, label int, fold int, f0 double, f1 double, f2 double, f3 double"))
+    wrong = {0: 0, 1: 0}
+    for _, label, fold, *x in rows:
+        near = sorted((math.dist(x, y), i, other) for i, other, away, *y in rows if away != fold)[:3]
+        wrong[fold] += label != (sum(other for *_, other in near) > 1)
+    assert {r["fold"]: r["error"] for r in found.collect()} == pytest.approx({fold: n / 750 for fold, n in wrong.items()})
+    assert 0 < sum(sent) < 15 * len(rows)
