@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from meteora.sources.tables import PRECIPITATION_READINGS
+import pytest
+
+from meteora.sources.tables import PRECIPITATION_READINGS, TEMPERATURE_READINGS
+from meteora.streaming import readings
 from meteora.streaming.readings import heavy_rain_alerts_stream, on_time_daily_precipitation_stream, read_daily_totals
 
 
@@ -43,3 +46,13 @@ def test_large_state_is_kept_on_disk_and_the_session_keeps_its_settings(spark, t
         stream(spark, f"{source}/delivery=*", str(tmp_path / f"out-{stream.__name__}"), str(state))
         assert "RocksDBStateStoreProvider" in (state / "offsets" / "0").read_text()
     assert spark.conf.get(provider) == before
+
+
+@pytest.mark.parametrize("stream,parts", [("yearly_extremes_stream", 4)])
+def test_state_is_cut_by_what_it_holds_and_not_by_the_session(spark, tmp_path, stream, parts):
+    source, state = str(tmp_path / "in"), tmp_path / "state"
+    row = ("s", date(2010, 1, 1), "12:00:00", 20.5, "G", datetime(2010, 1, 2))  # made up for the test
+    spark.createDataFrame([row], TEMPERATURE_READINGS).coalesce(1).write.parquet(f"{source}/delivery=0")
+    getattr(readings, stream)(spark, f"{source}/delivery=*", str(tmp_path / "out"), str(state))
+    assert len([p for p in (state / "state" / "0").iterdir() if p.name.isdigit()]) == parts
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
