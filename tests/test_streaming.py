@@ -48,7 +48,7 @@ def test_large_state_is_kept_on_disk_and_the_session_keeps_its_settings(spark, t
     assert spark.conf.get(provider) == before
 
 
-@pytest.mark.parametrize("stream,parts", [("yearly_extremes_stream", 4), ("monthly_warm_counts_stream", 4)])
+@pytest.mark.parametrize("stream,parts", [("yearly_extremes_stream", 4), ("monthly_warm_counts_stream", 4), ("monthly_active_stations_stream", 16)])
 def test_state_is_cut_by_what_it_holds_and_not_by_the_session(spark, tmp_path, stream, parts):
     source, state = str(tmp_path / "in"), tmp_path / "state"
     row = ("s", date(2010, 1, 1), "12:00:00", 20.5, "G", datetime(2010, 1, 2))  # made up for the test
