@@ -22,15 +22,18 @@ def has_exact_dims(array_col: str | Column, dims: int = DIMS) -> Column:
     a = F.col(array_col) if isinstance(array_col, str) else array_col
     cond = a.isNotNull() & (F.size(a) == dims)
     for i in range(dims):
-        cond = cond & a[i].isNotNull()
+        cond = cond & F.get(a, F.lit(i)).isNotNull()
     return F.coalesce(cond, F.lit(False))
 
 
 def unroll(df: DataFrame, array_col: str = "features", dims: int = DIMS, prefix: str = "f") -> DataFrame:
-    """Keep rows with a complete ``dims``-vector and add one column per element."""
+    """Keep rows with a complete ``dims``-vector and add one column per element.
+
+    Spark may compute the elements before it drops short vectors, so a missing one is null and no error.
+    """
     a = F.col(array_col)
     return df.where(has_exact_dims(array_col, dims)).select(
-        "*", *[a[i].cast("double").alias(n) for i, n in enumerate(feature_names(dims, prefix))]
+        "*", *[F.get(a, F.lit(i)).cast("double").alias(n) for i, n in enumerate(feature_names(dims, prefix))]
     )
 
 

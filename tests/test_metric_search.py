@@ -119,3 +119,12 @@ def test_folds_equal_brute_force_and_send_a_point_to_few_cells(spark, monkeypatc
         wrong[fold] += label != (sum(other for *_, other in near) > 1)
     assert {r["fold"]: r["error"] for r in found.collect()} == pytest.approx({fold: n / 750 for fold, n in wrong.items()})
     assert 0 < sum(sent) < 15 * len(rows)
+
+
+def test_points_and_queries_of_other_lengths_take_no_part(spark, tmp_path):
+    rows = [(i, i % 2, [float(i)] * length) for i, length in enumerate([4, 3, 4, 5, 4, 0, 4])] + [(7, 1, None)]
+    spark.createDataFrame(rows, "id bigint, label int, features array<double>").write.parquet(str(tmp_path / "points"))
+    points = spark.read.parquet(str(tmp_path / "points"))
+    queries = neighbors.query_table(points.withColumnRenamed("id", "query_id"))
+    found = neighbors.nearest_neighbors(neighbors.candidate_points(points), queries, 2).select("query_id", "rank", "id")
+    assert sorted(spark_rows(found)) == [(0, 1, 0), (0, 2, 2), (2, 1, 2), (2, 2, 0), (4, 1, 4), (4, 2, 2), (6, 1, 6), (6, 2, 4)]
