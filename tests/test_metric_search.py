@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteora.operators import metric_search, neighbors
 from meteora.plans import learning
@@ -128,3 +129,18 @@ def test_points_and_queries_of_other_lengths_take_no_part(spark, tmp_path):
     queries = neighbors.query_table(points.withColumnRenamed("id", "query_id"))
     found = neighbors.nearest_neighbors(neighbors.candidate_points(points), queries, 2).select("query_id", "rank", "id")
     assert sorted(spark_rows(found)) == [(0, 1, 0), (0, 2, 2), (2, 1, 2), (2, 2, 0), (4, 1, 4), (4, 2, 2), (6, 1, 6), (6, 2, 4)]
+
+
+def test_compared_classifiers_cut_the_folds_once(spark):
+    cut = spark.sparkContext.accumulator(0)
+
+    def fold(i):
+        cut.add(1)
+        return i % 2
+
+    draw = random.Random(7)
+    rows = [(i, draw.randint(0, 1), *(draw.gauss(0, 3) for _ in range(4))) for i in range(200)]
+    points = spark.createDataFrame(rows, "id bigint, label int, f0 double, f1 double, f2 double, f3 double")
+    folded = points.withColumn("fold", F.udf(fold, "int")("id"))
+    assert neighbors.compare_classifiers(folded).count() == 4
+    assert cut.value == len(rows)
