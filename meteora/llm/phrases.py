@@ -27,6 +27,8 @@ NO_LANGUAGE = "und"
 FILTER_BITS = 26
 #: Places of phrases that are counted together in a task.
 PHRASES_AT_ONCE = 2_000_000
+#: One in so many places of a phrase also tells which two shorter phrases it is made of.
+SHOWN = 16
 #: Places that are joined at a time, so that they stay in the processor's cache.
 CHUNK = 1 << 14
 #: Different words that a task remembers.
@@ -135,7 +137,12 @@ def _joined(places: np.ndarray) -> np.ndarray:
 
 
 def _count_joined(relation: DataFrame) -> DataFrame:
-    """``id`` and ``n`` of every phrase one word longer."""
+    """``id`` and ``n`` of every phrase one word longer, with the phrases without its last and its first word.
+
+    These two, ``left`` and ``right``, come from places drawn at random, so their number grows
+    with the text and not with the tasks.  They are null for a phrase that no draw hit.
+    """
+    names = ["id", "n", "left", "right"]
 
     def count(blocks: list[np.ndarray]) -> pa.RecordBatch:
         ids = np.concatenate(blocks) if blocks else np.zeros(0, np.uint64)
@@ -143,18 +150,26 @@ def _count_joined(relation: DataFrame) -> DataFrame:
         ids.sort()
         first = np.flatnonzero(np.diff(ids, prepend=np.uint64(0)))
         columns = [pa.array(ids[first].view(np.int64)), pa.array(np.diff(first, append=len(ids)), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["id", "n"])
+        return pa.RecordBatch.from_arrays([*columns, *[pa.nulls(len(first), pa.int64())] * 2], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: list[np.ndarray] = []
+        draw = np.random.default_rng(0)
         for batch in batches:
-            ids = _joined(_numbers(batch.column(0)))
-            blocks.append(ids[ids != 0])
+            places = _numbers(batch.column(0))
+            ids = _joined(places)
+            at = np.flatnonzero(ids)
+            blocks.append(ids[at])
+            if len(at):
+                at = np.unique(draw.choice(at, -(-len(at) // SHOWN)))
+                shown = [pa.array(c.view(np.int64)) for c in (ids[at], places[at], places[at + 1])]
+                yield pa.RecordBatch.from_arrays([shown[0], pa.array(np.zeros(len(at), np.int64)), *shown[1:]], names)
             if sum(map(len, blocks)) > PHRASES_AT_ONCE:
                 yield count(blocks)
         yield count(blocks)
 
-    return relation.mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = relation.mapInArrow(run, "id bigint, n bigint, left bigint, right bigint")
+    return rows.groupBy("id").agg(F.sum("n").alias("n"), F.max("left").alias("left"), F.max("right").alias("right"))
 
 
 def _parts(relation: DataFrame, frequent: Frequent) -> DataFrame:
@@ -219,7 +234,10 @@ def frequent_phrases(
         right = level.select(F.col("id").alias("right"), F.col("phrase").alias("_rest"))
         counts, _ = store(_count_joined(relation).filter(F.col("n") >= least), "phrase-counts")
         frequent = Frequent(counts)
-        longer = counts.join(_parts(relation, frequent), "id").join(left, "left").join(right, "right")
+        longer, missed = counts.filter("left is not null"), counts.filter("left is null").select("id", "n")
+        if not missed.isEmpty():
+            longer = longer.unionByName(missed.join(_parts(relation, Frequent(missed)), "id"))
+        longer = longer.join(left, "left").join(right, "right")
         level, _ = store(longer.select("lang", F.concat_ws(" ", "_first", "_rest").alias("phrase"), "n", "id"), "phrases")
         found = found.unionByName(level.withColumn("words", F.lit(words)))
         if words < longest:

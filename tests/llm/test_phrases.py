@@ -56,3 +56,20 @@ def test_large_counts_are_scored_exactly(spark):
     counts = {"a": 10**12 + 7, "n": 10**16 + 1, "l": 10**13 + 3, "r": 10**13 + 9}
     row = spark.range(1).select(phrases.cohesion(*(F.lit(v) for v in counts.values()))).first()
     assert row[0] == 1000 * counts["a"] * counts["n"] // (counts["l"] * counts["r"])
+
+
+def test_parts_of_phrases_grow_with_the_text_and_not_with_the_tasks(spark, monkeypatch):
+    looked_up = []
+    parts = phrases._parts
+
+    def counted(relation, frequent):
+        found = parts(relation, frequent)
+        looked_up.append(found.count())
+        return found
+
+    monkeypatch.setattr(phrases, "_parts", counted)
+    words = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([("en", " ".join(words))] * 400, "lang string, text string").repartition(8)
+    found, _ = phrases.frequent_phrases(docs, longest=3)
+    assert {(r["phrase"], r["n"]) for r in found.filter("words = 3").collect()} == {(" ".join(words[i : i + 3]), 400) for i in range(38)}
+    assert sum(looked_up) < 39 + 38
